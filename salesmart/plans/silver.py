@@ -75,19 +75,24 @@ def build_silver_products(crm_prd_info: DataFrame, as_of: _dt.datetime = AS_OF)
     return stamp(clean, as_of)
 
 
+def sales_clean_columns() -> dict[str, F.Column]:
+    """Clean values of the sales columns that the rules change, from one raw row.
+
+    Amount and price both read the raw values, so they belong to one projection."""
+    return {
+        "sls_order_dt": int_to_date("sls_order_dt"),
+        "sls_ship_dt": int_to_date("sls_ship_dt"),
+        "sls_due_dt": int_to_date("sls_due_dt"),
+        "sls_sales": repaired_amount("sls_sales", "sls_quantity", "sls_price"),
+        "sls_price": repaired_price("sls_sales", "sls_quantity", "sls_price"),
+    }
+
+
 def build_silver_sales(crm_sales_details: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Sales lines with real dates and repaired amount and price (one projection)."""
-    clean = crm_sales_details.select(
-        "sls_ord_num",
-        "sls_prd_key",
-        "sls_cust_id",
-        int_to_date("sls_order_dt").alias("sls_order_dt"),
-        int_to_date("sls_ship_dt").alias("sls_ship_dt"),
-        int_to_date("sls_due_dt").alias("sls_due_dt"),
-        repaired_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
-        "sls_quantity",
-        repaired_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
-    )
+    rules = sales_clean_columns()
+    clean = crm_sales_details.select(*[rules[c].alias(c) if c in rules else F.col(c)
+                                       for c in crm_sales_details.columns])
     return stamp(clean, as_of)
 
 
@@ -96,23 +101,30 @@ def clean_erp_id(c: str) -> F.Column:
     return F.when(text_length(c) == 13, F.expr(f"substring({c}, 4)")).otherwise(F.col(c))
 
 
-def build_silver_demographics(erp_cust_az12: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
+def demographics_clean_columns(as_of: _dt.datetime) -> dict[str, F.Column]:
+    """Clean ERP demographic columns from one raw row."""
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
-    clean = erp_cust_az12.select(
-        clean_erp_id("cid").alias("cid"),
-        F.when(F.col("bdate").cast("timestamp_ntz") > as_of_ts, F.lit(None).cast("date"))
-        .otherwise(F.col("bdate")).alias("bdate"),
-        lookup_code("gen", ERP_GENDER).alias("gen"),
-    )
-    return stamp(clean, as_of)
+    return {
+        "cid": clean_erp_id("cid"),
+        "bdate": F.when(F.col("bdate").cast("timestamp_ntz") > as_of_ts, F.lit(None).cast("date"))
+        .otherwise(F.col("bdate")),
+        "gen": lookup_code("gen", ERP_GENDER),
+    }
+
+
+def build_silver_demographics(erp_cust_az12: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    rules = demographics_clean_columns(as_of)
+    return stamp(erp_cust_az12.select(*[rules[c].alias(c) for c in ("cid", "bdate", "gen")]), as_of)
+
+
+def locations_clean_columns() -> dict[str, F.Column]:
+    """Clean ERP location columns from one raw row."""
+    return {"cid": F.translate("cid", "-", ""), "cntry": standard_country("cntry")}
 
 
 def build_silver_locations(erp_loc_a101: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    clean = erp_loc_a101.select(
-        F.translate("cid", "-", "").alias("cid"),
-        standard_country("cntry").alias("cntry"),
-    )
-    return stamp(clean, as_of)
+    rules = locations_clean_columns()
+    return stamp(erp_loc_a101.select(*[rules[c].alias(c) for c in ("cid", "cntry")]), as_of)
 
 
 def build_silver_categories(erp_px_cat_g1v2: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
