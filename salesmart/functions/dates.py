@@ -20,7 +20,7 @@ def int_to_date(c: str | Column, strict: bool = True) -> Column:
     (ANSI parsing) and becomes NULL otherwise.
     """
     text = col(c).cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, F.lit("yyyyMMdd"))
+    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
     return F.when(usable_int_date(c), parsed)
 
 

@@ -123,10 +123,10 @@ class Star:
     key operator) and shared by every report that uses this instance.
     """
 
-    def __init__(self, raw: RawTables, as_of: _dt.datetime = AS_OF):
+    def __init__(self, raw: RawTables | None, as_of: _dt.datetime = AS_OF, silver=None):
         self.raw = raw
         self.as_of = as_of
-        self.silver = Silver(raw, as_of)
+        self.silver = silver if silver is not None else Silver(raw, as_of)
         self._dim_customers: DataFrame | None = None
         self._dim_products: DataFrame | None = None
 

@@ -174,6 +174,37 @@ class Silver:
         return build_silver_categories(self.raw.erp_px_cat_g1v2, self.as_of)
 
 
+class StoredSilver:
+    """The six clean tables as stored by the silver load (same interface as Silver)."""
+
+    def __init__(self, tables):
+        self.tables = tables
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.tables["crm_cust_info"]
+
+    @property
+    def products(self) -> DataFrame:
+        return self.tables["crm_prd_info"]
+
+    @property
+    def sales(self) -> DataFrame:
+        return self.tables["crm_sales_details"]
+
+    @property
+    def demographics(self) -> DataFrame:
+        return self.tables["erp_cust_az12"]
+
+    @property
+    def locations(self) -> DataFrame:
+        return self.tables["erp_loc_a101"]
+
+    @property
+    def categories(self) -> DataFrame:
+        return self.tables["erp_px_cat_g1v2"]
+
+
 # Query entry points: (spark, folder of raw tables) -> DataFrame.
 
 def silver_customers(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
