@@ -11,7 +11,6 @@ from __future__ import annotations
 import time
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,11 +73,8 @@ def run_bronze_load(spark: SparkSession, lines: DataFrame, store: TableStore,
 
     Returns the per-table load summary and the audit rows (also appended to the
     stored audit log)."""
-    parsed = parse_all_feeds(lines, max_rejects)
-    for feed in parsed.values():
-        feed.lines.persist(StorageLevel.MEMORY_AND_DISK)
     audit: list[AuditRow] = []
-    try:
+    with parse_all_feeds(lines, max_rejects) as parsed:
         for spec in RAW_TABLES:
             start = time.monotonic()
             try:
@@ -90,9 +86,6 @@ def run_bronze_load(spark: SparkSession, lines: DataFrame, store: TableStore,
                 raise
         quarantine(store, parsed)
         store.replace(load_summary(parsed), "bronze", "load_summary")
-    finally:
-        for feed in parsed.values():
-            feed.lines.unpersist()
     record_audit(store, audit)
     return store.read("bronze", "load_summary"), audit
 
@@ -113,8 +106,8 @@ def csv_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected landed line with its file, stored in the quarantine table."""
-    parsed = parse_all_feeds(RawTables(spark, folder).feed_lines)
-    return quarantine(TableStore(spark), parsed)
+    with parse_all_feeds(RawTables(spark, folder).feed_lines) as parsed:
+        return quarantine(TableStore(spark), parsed)
 
 
 def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
