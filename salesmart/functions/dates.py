@@ -19,8 +19,12 @@ def int_to_date(c: str | Column, strict: bool = True) -> Column:
     An impossible 8-digit value (such as 20240230) fails the job when ``strict``
     (ANSI parsing) and becomes NULL otherwise.
     """
-    text = col(c).cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
+    x = col(c)
+    if strict:
+        # Digits split arithmetically; make_date rejects an impossible date under ANSI.
+        parsed = F.make_date(F.floor(x / 10000).cast("int"), F.floor(x / 100).cast("int") % 100, x % 100)
+    else:
+        parsed = F.try_to_date(x.cast("string"), "yyyyMMdd")
     return F.when(usable_int_date(c), parsed)
 
 

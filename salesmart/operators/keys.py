@@ -2,32 +2,34 @@
 
 ``row_number() OVER (ORDER BY ...)`` with no partition sends every row to one
 task. Here the rows are range-partitioned and sorted on the key order, each row
-records its partition and position, the result is checkpointed (range bounds are
-sampled, so two evaluations could split rows differently), and each partition's
-start offset comes from the per-partition row counts: a table of at most one row
-per partition, which is the only thing broadcast.
+records its partition and its position in it, and the result is checkpointed
+(range bounds are sampled, so two evaluations could split rows differently).
+The row count of each partition - one number per partition - gives each
+partition's first key; those offsets enter the plan as a literal map, so the
+keyed rows need no join at all. The exact row count comes for free and serves
+as a proven size bound for later broadcast decisions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.settings import checkpoint_dir, default_partitions
 
-_PART, _POS, _TIE, _OFFSET = "_key_part", "_key_pos", "_key_tie", "_key_offset"
+_PART, _POS, _TIE = "_key_part", "_key_pos", "_key_tie"
 
 
-def assign_dense_keys(df: DataFrame, key_name: str, order: Sequence[Column],
-                      num_partitions: int | None = None, spread_ties: bool = True) -> DataFrame:
-    """Number all rows 1 to N by ``order`` (ascending sort columns; NULL placement
-    as given), returning the rows with a ``bigint`` key column appended.
+def dense_keys(df: DataFrame, key_name: str, order: Sequence[Column], num_partitions: int | None = None,
+               spread_ties: bool = True) -> tuple[DataFrame, int]:
+    """Number all rows 1 to N by ``order``; returns the keyed rows and N.
 
-    Rows equal on the whole order are numbered in an arbitrary order. With
-    ``spread_ties`` a unique row id is appended to the range key so that many
-    equal rows are split across partitions instead of landing in one task.
+    ``order`` holds sort columns (ascending/descending and NULL placement as
+    given). Rows equal on the whole order are numbered in an arbitrary order.
+    With ``spread_ties`` a unique row id is appended to the range key so that
+    many equal rows are split across partitions instead of landing in one task.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -42,12 +44,20 @@ def assign_dense_keys(df: DataFrame, key_name: str, order: Sequence[Column],
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()))
     ranged = ranged.checkpoint(eager=True)
-    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        _PART,
-        (F.sum("_rows").over(Window.orderBy(_PART)) - F.col("_rows")).alias(_OFFSET),
-    )
+    counts = sorted((r[0], r[1]) for r in ranged.groupBy(_PART).count().collect())
+    offsets, total = [], 0
+    for part, rows in counts:
+        offsets += [F.lit(part), F.lit(total)]
+        total += rows
+    if not offsets:
+        return ranged.select(*df.columns, F.lit(None).cast("bigint").alias(key_name)), 0
+    first_key = F.element_at(F.create_map(*offsets), F.col(_PART))
     local_pos = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    keyed = (ranged.join(F.broadcast(offsets), _PART)
-             .withColumn(key_name, (F.col(_OFFSET) + local_pos + F.lit(1)).cast("bigint")))
-    return keyed.select(*df.columns, key_name)
+    keyed = ranged.select(*df.columns, (first_key + local_pos + F.lit(1)).cast("bigint").alias(key_name))
+    return keyed, total
+
+
+def assign_dense_keys(df: DataFrame, key_name: str, order: Sequence[Column],
+                      num_partitions: int | None = None, spread_ties: bool = True) -> DataFrame:
+    """Rows of ``df`` with a ``bigint`` key 1..N appended (see :func:`dense_keys`)."""
+    return dense_keys(df, key_name, order, num_partitions, spread_ties)[0]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import int_to_date, month_start, months_between_starts
 from salesmart.functions.text import match_key
-from salesmart.operators.keys import assign_dense_keys
+from salesmart.operators.keys import dense_keys
 from salesmart.plans.gold import Star
 from salesmart.settings import AS_OF
 
@@ -279,11 +279,8 @@ def customer_revenue_deciles(spark: SparkSession, folder: str, as_of: _dt.dateti
     Positions come from the distributed dense-key operator (no single-task sort)."""
     summary = build_customer_summary(Star.from_folder(spark, folder, as_of))
     spend = summary.select("customer_key", F.coalesce("sales_amount", F.lit(0).cast("bigint")).alias("spend"))
-    ranked = assign_dense_keys(spend, "position", [F.col("spend").desc(), F.col("customer_key").asc()])
-
-    # The number of buying customers is one scalar; it fixes the decile bounds.
-    # Counting the keyed rows reads the materialized positions, not the fact.
-    n = ranked.count()
+    # Positions come with the exact number of buying customers, which fixes the bounds.
+    ranked, n = dense_keys(spend, "position", [F.col("spend").desc(), F.col("customer_key").asc()])
     deciles = ranked.withColumn("decile", F.ceil(F.lit(10) * F.col("position") / F.lit(n)).cast("int"))
     grouped = deciles.groupBy("decile").agg(F.count(F.lit(1)).alias("customers"),
                                             F.sum("spend").alias("revenue"),
