@@ -106,13 +106,23 @@ class TableStore:
         self._register(layer, name, target, partition_by or [])
         return WriteResult(f"{layer}.{name}", target, int(observed.get["rows"]), duration_ms)
 
+    def _registered_location(self, qualified: str) -> str | None:
+        if not self.spark.catalog.tableExists(qualified):
+            return None
+        for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect():
+            if row[0] == "Location":
+                return row[1]
+        return None
+
     def read(self, layer: str, name: str) -> DataFrame:
-        """The current content of a stored table (registering it if needed)."""
+        """The current content of a stored table, (re)registering it in the catalog
+        when the catalog does not point at this store's current slot."""
         qualified = f"{layer}.{name}"
-        if not self.spark.catalog.tableExists(qualified):
-            location = self.current_slot(layer, name)
-            if location is None:
-                raise FileNotFoundError(f"no stored table {qualified} under {self.root}")
+        location = self.current_slot(layer, name)
+        if location is None:
+            raise FileNotFoundError(f"no stored table {qualified} under {self.root}")
+        registered = self._registered_location(qualified)
+        if registered is None or registered.replace("file:", "").rstrip("/") != location.replace("file:", "").rstrip("/"):
             self._register(layer, name, location)
         return self.spark.table(qualified)
 
