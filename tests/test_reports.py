@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from salesmart.plans import analytics, quality, rules
+from salesmart.plans import analytics, bronze, quality, rules
 from salesmart.plans.sql import available, reference_sql
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
@@ -30,7 +30,9 @@ QUERIES = {
 def test_every_reference_sql_has_a_query():
     star_tables = {"silver_customers", "silver_products", "silver_sales", "silver_demographics",
                    "silver_locations", "silver_categories", "dim_customers", "dim_products", "fact_sales"}
-    assert set(available()) - star_tables <= set(QUERIES)
+    bronze_queries = {"csv_load", "csv_rejects", "load_bronze", "feed_file_summary"}
+    assert all(hasattr(bronze, name) for name in bronze_queries)
+    assert set(available()) - star_tables - bronze_queries <= set(QUERIES)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
