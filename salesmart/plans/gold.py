@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,7 +175,15 @@ class Star:
     def dim_products(self) -> DataFrame:
         return self._products()[0]
 
+    def build_dimensions(self) -> None:
+        """Build both dimensions; their jobs are independent and run side by side."""
+        if self._dim_customers is None and self._dim_products is None:
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                for done in [pool.submit(self._customers), pool.submit(self._products)]:
+                    done.result()
+
     def fact(self, product_attrs: Sequence[str] = (), customer_attrs: Sequence[str] = ()) -> DataFrame:
+        self.build_dimensions()
         products, product_rows = self._products()
         customers, customer_rows = self._customers()
         return build_fact_sales(self.silver.sales, products, customers, product_attrs, customer_attrs,

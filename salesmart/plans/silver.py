@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.codes import (
+    COUNTRY_ALIASES,
     CRM_GENDER,
     ERP_GENDER,
     MARITAL_STATUS,
@@ -23,56 +24,57 @@ from salesmart.functions.codes import (
 )
 from salesmart.functions.dates import int_to_date
 from salesmart.functions.measures import repaired_amount, repaired_price
-from salesmart.functions.text import match_key, strip_spaces, text_length
+from salesmart.functions.text import match_key, text_length
+from salesmart.operators.cleanse import (
+    canonicalize,
+    decode,
+    fill_defaults,
+    null_after,
+    parse_int_dates,
+    reconcile,
+    remove_chars,
+    require_keys,
+    split_key,
+    stamp,
+    strip_prefix,
+    to_dates,
+    trim_text,
+)
 from salesmart.operators.history import close_versions, latest_per_key
 from salesmart.settings import AS_OF
 from salesmart.sources.raw import RawTables
 
 
-def stamp(df: DataFrame, as_of: _dt.datetime) -> DataFrame:
-    """Append the load timestamp of the run."""
-    return df.withColumn("dwh_create_date", F.lit(as_of).cast("timestamp_ntz"))
-
-
 def latest_customer_records(crm_cust_info: DataFrame) -> DataFrame:
     """Newest raw record per non-NULL customer id (undated records count as oldest)."""
-    with_id = crm_cust_info.filter(F.col("cst_id").isNotNull())
-    return latest_per_key(with_id, ["cst_id"], "cst_create_date")
+    return latest_per_key(require_keys(crm_cust_info, ["cst_id"]), ["cst_id"], "cst_create_date")
 
 
 def build_silver_customers(crm_cust_info: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    kept = latest_customer_records(crm_cust_info)
-    clean = kept.select(
-        "cst_id",
-        "cst_key",
-        strip_spaces("cst_firstname").alias("cst_firstname"),
-        strip_spaces("cst_lastname").alias("cst_lastname"),
-        lookup_code("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
-        lookup_code("cst_gndr", CRM_GENDER).alias("cst_gndr"),
-        "cst_create_date",
-    )
+    clean = trim_text(latest_customer_records(crm_cust_info), ["cst_firstname", "cst_lastname"])
+    clean = decode(clean, "cst_marital_status", MARITAL_STATUS)
+    clean = decode(clean, "cst_gndr", CRM_GENDER)
     return stamp(clean, as_of)
 
 
+SILVER_PRODUCT_COLUMNS = ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt",
+                          "prd_end_dt"]
+
+
 def build_silver_products(crm_prd_info: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Every product version with category id, product number and validity range.
 
     Versions are grouped by the full raw key (before it is shortened), so the
-    range is computed first and the key split afterwards.
+    range is computed first and the key split afterwards; the source end date is
+    replaced by the derived one.
     """
-    ranged = close_versions(crm_prd_info, match_key("prd_key"), "prd_start_dt", "prd_id",
-                            end_name="_valid_to")
-    clean = ranged.select(
-        "prd_id",
-        F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
-        F.expr("substring(prd_key, 7)").alias("prd_key"),
-        "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
-        lookup_code("prd_line", PRODUCT_LINE).alias("prd_line"),
-        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        F.col("_valid_to").alias("prd_end_dt"),
-    )
-    return stamp(clean, as_of)
+    ranged = close_versions(crm_prd_info.drop("prd_end_dt"), match_key("prd_key"), "prd_start_dt", "prd_id",
+                            end_name="prd_end_dt")
+    clean = split_key(ranged, "prd_key", "cat_id")
+    clean = fill_defaults(clean, {"prd_cost": 0})
+    clean = decode(clean, "prd_line", PRODUCT_LINE)
+    clean = to_dates(clean, ["prd_start_dt"])
+    return stamp(clean.select(*SILVER_PRODUCT_COLUMNS), as_of)
 
 
 def sales_clean_columns() -> dict[str, F.Column]:
@@ -89,10 +91,9 @@ def sales_clean_columns() -> dict[str, F.Column]:
 
 
 def build_silver_sales(crm_sales_details: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """Sales lines with real dates and repaired amount and price (one projection)."""
-    rules = sales_clean_columns()
-    clean = crm_sales_details.select(*[rules[c].alias(c) if c in rules else F.col(c)
-                                       for c in crm_sales_details.columns])
+    """Sales lines with real dates and repaired amount and price (no shuffle)."""
+    clean = parse_int_dates(crm_sales_details, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
+    clean = reconcile(clean, "sls_sales", "sls_quantity", "sls_price")
     return stamp(clean, as_of)
 
 
@@ -113,8 +114,10 @@ def demographics_clean_columns(as_of: _dt.datetime) -> dict[str, F.Column]:
 
 
 def build_silver_demographics(erp_cust_az12: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    rules = demographics_clean_columns(as_of)
-    return stamp(erp_cust_az12.select(*[rules[c].alias(c) for c in ("cid", "bdate", "gen")]), as_of)
+    clean = strip_prefix(erp_cust_az12.select("cid", "bdate", "gen"), "cid", when_length=13, drop=3)
+    clean = null_after(clean, "bdate", as_of)
+    clean = decode(clean, "gen", ERP_GENDER)
+    return stamp(clean, as_of)
 
 
 def locations_clean_columns() -> dict[str, F.Column]:
@@ -123,8 +126,9 @@ def locations_clean_columns() -> dict[str, F.Column]:
 
 
 def build_silver_locations(erp_loc_a101: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    rules = locations_clean_columns()
-    return stamp(erp_loc_a101.select(*[rules[c].alias(c) for c in ("cid", "cntry")]), as_of)
+    clean = remove_chars(erp_loc_a101.select("cid", "cntry"), "cid", "-")
+    clean = canonicalize(clean, "cntry", COUNTRY_ALIASES)
+    return stamp(clean, as_of)
 
 
 def build_silver_categories(erp_px_cat_g1v2: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
