@@ -41,7 +41,7 @@ def enrich(df: DataFrame, lookup: DataFrame, left_key: str | Column, right_key:
     Without it the planner decides, so a lookup that grows with the data is
     shuffled by key rather than copied to every task.
     """
-    right = with_match_key(lookup, right_key).filter(F.col(MATCH).isNotNull()).select(MATCH, *columns)
+    right = lookup.select(match_key(right_key).alias(MATCH), *columns).filter(F.col(MATCH).isNotNull())
     if bounded is not None:
         right = broadcast_if_bounded(right, bounded)
     left = df if MATCH in df.columns else with_match_key(df, left_key)

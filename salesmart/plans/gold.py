@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.codes import prefer_known
 from salesmart.functions.text import match_key
 from salesmart.operators.history import current_versions
-from salesmart.operators.joins import MATCH, broadcast_if_bounded, with_match_key
+from salesmart.operators.joins import MATCH, enrich, with_match_key
 from salesmart.operators.keys import dense_keys
 from salesmart.plans.silver import Silver
 from salesmart.settings import AS_OF
@@ -52,12 +52,9 @@ def keyed_dim_customers(customers: DataFrame, demographics: DataFrame,
     shuffled once and both joins reuse that partitioning (or broadcast a lookup
     that turns out small at run time).
     """
-    demo = (demographics.select(match_key("cid").alias(MATCH), F.col("bdate").alias("_bdate"),
-                                F.col("gen").alias("_gen"))
-            .filter(F.col(MATCH).isNotNull()))
-    loc = (locations.select(match_key("cid").alias(MATCH), F.col("cntry").alias("_cntry"))
-           .filter(F.col(MATCH).isNotNull()))
-    joined = with_match_key(customers, "cst_key").join(demo, MATCH, "left").join(loc, MATCH, "left")
+    with_demographics = enrich(customers, demographics, "cst_key", "cid",
+                               [F.col("bdate").alias("_bdate"), F.col("gen").alias("_gen")])
+    joined = enrich(with_demographics, locations, "cst_key", "cid", [F.col("cntry").alias("_cntry")])
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -80,10 +77,8 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def keyed_dim_products(products: DataFrame, categories: DataFrame) -> tuple[DataFrame, int]:
     """Current product versions with their category, subcategory and maintenance."""
-    cats = (categories.select(match_key("id").alias(MATCH), "cat", "subcat", "maintenance")
-            .filter(F.col(MATCH).isNotNull()))
-    joined = (with_match_key(current_versions(products), "cat_id")
-              .join(broadcast_if_bounded(cats, CATEGORY_BROADCAST_ROWS), MATCH, "left"))
+    joined = enrich(current_versions(products), categories, "cat_id", "id", ["cat", "subcat", "maintenance"],
+                    bounded=CATEGORY_BROADCAST_ROWS)
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
