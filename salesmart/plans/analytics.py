@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import int_to_date, month_start, months_between_starts
 from salesmart.functions.text import match_key
 from salesmart.operators.keys import dense_keys
+from salesmart.operators.ranking import rank_desc
 from salesmart.plans.gold import Star
 from salesmart.settings import AS_OF
 
@@ -75,10 +76,9 @@ def build_product_performance(star: Star) -> DataFrame:
                    .agg(_sum_long("sales_amount").alias("revenue"),
                         _sum_long("quantity").alias("quantity"),
                         F.sum(F.col("quantity").cast("bigint") * F.col("product_cost")).alias("cost")))
-    rank = F.rank().over(Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last()))
-    return per_product.select("product_key", "product_number", "category", "revenue", "quantity", "cost",
-                              (F.col("revenue") - F.col("cost")).alias("margin"),
-                              rank.cast("int").alias("category_rank"))
+    with_margin = per_product.withColumn("margin", F.col("revenue") - F.col("cost"))
+    # One row per product key: the product dimension's exact size bounds the rows.
+    return rank_desc(with_margin, ["category"], "revenue", "category_rank", row_bound=star.dim_product_rows)
 
 
 def product_performance(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:

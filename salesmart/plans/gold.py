@@ -170,6 +170,11 @@ class Star:
     def dim_products(self) -> DataFrame:
         return self._products()[0]
 
+    @property
+    def dim_product_rows(self) -> int:
+        """Exact number of rows of the product dimension."""
+        return self._products()[1]
+
     def build_dimensions(self) -> None:
         """Build both dimensions; their jobs are independent and run side by side."""
         if self._dim_customers is None and self._dim_products is None:

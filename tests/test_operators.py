@@ -147,3 +147,14 @@ def test_dense_keys_with_many_equal_rows(spark):
 def test_dense_keys_empty(spark):
     keyed, n = dense_keys(spark.range(0).select(F.col("id").alias("a")), "k", [F.col("a").asc()])
     assert n == 0 and keyed.count() == 0
+
+
+@pytest.mark.parametrize("window_max_rows", [10_000_000, 10])
+def test_rank_desc_both_ways(spark, window_max_rows):
+    from salesmart.operators.ranking import rank_desc
+    rows = [("a", 5), ("a", 9), ("a", 9), ("a", None), ("a", 1), ("b", 3), (None, 2), (None, 2), (None, None)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = sorted(((r.g or ""), r.v if r.v is not None else -1, r.rk)
+                 for r in rank_desc(df, ["g"], "v", "rk", window_max_rows).collect())
+    assert got == sorted([("a", 5, 3), ("a", 9, 1), ("a", 9, 1), ("a", -1, 5), ("a", 1, 4), ("b", 3, 1),
+                          ("", 2, 1), ("", 2, 1), ("", -1, 3)])
