@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions.dates import int_to_date, usable_int_date
 from salesmart.functions.text import is_blank, is_padded, match_key, text_length
-from salesmart.operators.history import current_versions
+from salesmart.operators.history import current_versions, with_neighbor
 from salesmart.operators.joins import MATCH
 from salesmart.plans.gold import Star
 from salesmart.plans.silver import (
@@ -233,10 +233,11 @@ def product_version_history(spark: SparkSession, folder: str, as_of: _dt.datetim
     source = raw.select("prd_id", F.col("prd_start_dt").alias("_raw_start"),
                         (F.col("prd_end_dt") < F.col("prd_start_dt")).alias("_bad_end"))
     rows = clean.join(source, "prd_id").withColumn("_group", match_key("prd_key"))
-    in_order = Window.partitionBy("_group").orderBy(F.col("_raw_start").asc_nulls_first(), "prd_id")
-    prev_cost = F.lag("prd_cost").over(in_order)
-    flagged = rows.withColumn("_cost_change", F.when(prev_cost.isNotNull() & (prev_cost != F.col("prd_cost")), 1)
-                              .otherwise(0))
+    in_order = [F.col("_raw_start").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
+    with_prev = with_neighbor(rows, F.col("_group"), in_order, ["prd_cost"], step=-1, prefix="_prev_")
+    prev_cost = F.col("_prev_prd_cost")
+    flagged = with_prev.withColumn("_cost_change",
+                                   F.when(prev_cost.isNotNull() & (prev_cost != F.col("prd_cost")), 1).otherwise(0))
     return (flagged.groupBy("_group")
             .agg(F.min("prd_key").alias("prd_key"),
                  F.count(F.lit(1)).alias("versions"),
