@@ -101,3 +101,13 @@ def test_warehouse_refresh_twice_gives_same_tables(spark, scratch_dir):
     assert {t.name: Counter(map(tuple, store.read("silver", t.name).collect())) for t in RAW_TABLES} == snapshot
     publish(stored_star(store, AS_OF))
     assert spark.sql("SELECT count(*) FROM fact_sales").first()[0] == first[-1].row_count
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["full_refresh", "load_silver", "publish_gold_views", "materialize_fact_sales"])
+def test_jobs_match_reference_sql(spark, name, folder):
+    from salesmart.plans import pipeline
+    from salesmart.plans.sql import reference_sql
+    from tests.oracle import assert_same_rows
+    path = data_dir(folder)
+    assert_same_rows(getattr(pipeline, name)(spark, path), path, reference_sql(name))

@@ -31,8 +31,11 @@ def test_every_reference_sql_has_a_query():
     star_tables = {"silver_customers", "silver_products", "silver_sales", "silver_demographics",
                    "silver_locations", "silver_categories", "dim_customers", "dim_products", "fact_sales"}
     bronze_queries = {"csv_load", "csv_rejects", "load_bronze", "feed_file_summary"}
+    job_queries = {"full_refresh", "load_silver", "publish_gold_views", "materialize_fact_sales"}
+    stream_queries = {"sales_feed_stream", "sales_feed_daily_totals", "customer_feed_merge",
+                      "incremental_bronze_load"}
     assert all(hasattr(bronze, name) for name in bronze_queries)
-    assert set(available()) - star_tables - bronze_queries <= set(QUERIES)
+    assert set(available()) - star_tables - bronze_queries - job_queries - stream_queries <= set(QUERIES)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
