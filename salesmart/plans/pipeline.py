@@ -80,6 +80,9 @@ def run_silver_load(raw, store: TableStore, as_of: _dt.datetime = AS_OF) -> list
             record_audit(store, audit)
             raise LoadFailed(f"clean load stopped at {name}: {error}", audit) from error
     record_audit(store, audit)
+    if any(store.spark.catalog.tableExists(v) for v in GOLD_VIEWS):
+        # Published views are snapshots of the tables they were built from.
+        publish(stored_star(store, as_of))
     return audit
 
 

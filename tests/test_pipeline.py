@@ -111,3 +111,18 @@ def test_jobs_match_reference_sql(spark, name, folder):
     from tests.oracle import assert_same_rows
     path = data_dir(folder)
     assert_same_rows(getattr(pipeline, name)(spark, path), path, reference_sql(name))
+
+
+def test_gold_views_follow_later_loads(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/wh")
+    full = copy_raw(spark, f"{scratch_dir}/full")
+    run_silver_load(RawTables(spark, full), store, AS_OF)
+    publish(stored_star(store, AS_OF))
+    before = spark.sql("SELECT count(*) FROM dim_customers").first()[0]
+    customers = RawTables(spark, data_dir("sf0.001")).crm_cust_info.filter("cst_id IS NOT NULL").limit(20)
+    fewer = copy_raw(spark, f"{scratch_dir}/fewer", {"crm_cust_info": customers})
+    run_silver_load(RawTables(spark, fewer), store, AS_OF)
+    after = spark.sql("SELECT count(*) FROM dim_customers").first()[0]
+    assert after < before
+    assert spark.sql("SELECT count(DISTINCT customer_id) FROM dim_customers").first()[0] == \
+        store.read("silver", "crm_cust_info").count()
