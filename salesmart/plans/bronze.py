@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.audit import AuditRow, audit_frame, record_audit
+from salesmart.plans.audit import AuditRow, record_audit
 from salesmart.schemas import CRM_SALES_DETAILS, RAW_TABLES
 from salesmart.sources.feeds import (
     MAX_REJECTS,

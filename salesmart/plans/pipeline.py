@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.text import text_length
-from salesmart.plans.audit import AUDIT_SCHEMA, AuditRow, audit_frame, record_audit
+from salesmart.plans.audit import AuditRow, audit_frame, record_audit
 from salesmart.plans.bronze import run_bronze_load
 from salesmart.plans.gold import Star
 from salesmart.plans.silver import SILVER_BUILDERS, StoredSilver
@@ -196,5 +196,5 @@ def warehouse_refresh(spark: SparkSession, folder: str, as_of: _dt.datetime = AS
                                         "error_message"])
 
 
-__all__ = ["AUDIT_SCHEMA", "LoadFailed", "conform", "run_silver_load", "publish", "load_silver", "load_audit",
+__all__ = ["LoadFailed", "conform", "run_silver_load", "publish", "load_silver", "load_audit",
            "publish_gold_views", "full_refresh", "materialize_fact_sales", "warehouse_refresh"]
