@@ -16,7 +16,9 @@ AS_OF = _dt.datetime(2025, 1, 1, 0, 0, 0)
 # Session settings the jobs are written for: adaptive execution re-plans joins at
 # run time (broadcasting a side that turns out small, splitting skewed partitions
 # of a hot customer or product), ANSI arithmetic makes integer overflow and
-# impossible dates fail the job, and times are read without a zone.
+# impossible dates fail the job, and times are read without a zone. Case mapping
+# uses the JVM's rules rather than ICU's: the match keys and code lists are
+# ASCII, where both agree, and the JVM path is much cheaper per row.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +26,7 @@ SESSION_DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
