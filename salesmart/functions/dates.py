@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def int_to_date(c: str | Column, strict: bool = True) -> Column:
     return F.when(usable_int_date(c), parsed)
 
 
+def clock(as_of: _dt.datetime) -> Column:
+    """The run clock as a ``timestamp_ntz`` literal, independent of any time zone."""
+    return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def month_start(c: str | Column) -> Column:
     """First day of the month of a date."""
     return F.trunc(col(c), "month")

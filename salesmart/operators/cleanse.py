@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.codes import NOT_AVAILABLE, lookup_code, prefer_known, standard_country
-from salesmart.functions.dates import int_to_date
+from salesmart.functions.dates import clock, int_to_date
 from salesmart.functions.measures import repaired_amount, repaired_price
 from salesmart.functions.text import strip_spaces, text_length
 
@@ -90,7 +90,7 @@ def remove_chars(df: DataFrame, col: str, chars: str) -> DataFrame:
 
 def null_after(df: DataFrame, col: str, as_of: _dt.datetime) -> DataFrame:
     """NULL out dates later than the run clock (the date taken at midnight)."""
-    limit = F.lit(as_of).cast("timestamp_ntz")
+    limit = clock(as_of)
     value = F.when(F.col(col).cast("timestamp_ntz") > limit, F.lit(None).cast(df.schema[col].dataType))
     return replace_columns(df, {col: value.otherwise(F.col(col))})
 
@@ -107,4 +107,4 @@ def prefer(df: DataFrame, out: str, primary: str, fallback: str, missing: str =
 
 def stamp(df: DataFrame, as_of: _dt.datetime, col: str = "dwh_create_date") -> DataFrame:
     """Append the run's load timestamp."""
-    return df.withColumn(col, F.lit(as_of).cast("timestamp_ntz"))
+    return df.withColumn(col, clock(as_of))

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import int_to_date, month_start, months_between_starts
+from salesmart.functions.dates import clock, int_to_date, month_start, months_between_starts
 from salesmart.functions.text import match_key
 from salesmart.operators.keys import dense_keys
 from salesmart.operators.ranking import rank_desc
@@ -192,7 +192,7 @@ def shipping_lead_times(spark: SparkSession, folder: str, as_of: _dt.datetime =
 
 def build_customer_summary(star: Star) -> DataFrame:
     fact = star.fact_sales.filter(F.col("customer_key").isNotNull())
-    as_of_date = F.lit(star.as_of).cast("timestamp_ntz").cast("date")
+    as_of_date = clock(star.as_of).cast("date")
     return (fact.groupBy("customer_key")
             .agg(F.countDistinct("order_number").alias("orders"),
                  F.count(F.lit(1)).alias("lines"),
@@ -255,7 +255,7 @@ def sales_by_customer_profile(spark: SparkSession, folder: str, as_of: _dt.datet
 def customer_age_profile(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Customers, lines and sales by ten-year age band on the run date."""
     star = Star.from_folder(spark, folder, as_of)
-    run_date = F.lit(as_of).cast("timestamp_ntz").cast("date")
+    run_date = clock(as_of).cast("date")
 
     def band(born: Column) -> Column:
         before_birthday = ((F.month(run_date) < F.month(born))

@@ -22,7 +22,7 @@ from salesmart.functions.codes import (
     lookup_code,
     standard_country,
 )
-from salesmart.functions.dates import int_to_date
+from salesmart.functions.dates import clock, int_to_date
 from salesmart.functions.measures import repaired_amount, repaired_price
 from salesmart.functions.text import match_key, text_length
 from salesmart.operators.cleanse import (
@@ -104,7 +104,7 @@ def clean_erp_id(c: str) -> F.Column:
 
 def demographics_clean_columns(as_of: _dt.datetime) -> dict[str, F.Column]:
     """Clean ERP demographic columns from one raw row."""
-    as_of_ts = F.lit(as_of).cast("timestamp_ntz")
+    as_of_ts = clock(as_of)
     return {
         "cid": clean_erp_id("cid"),
         "bdate": F.when(F.col("bdate").cast("timestamp_ntz") > as_of_ts, F.lit(None).cast("date"))
