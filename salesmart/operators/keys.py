@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.settings import checkpoint_dir, default_partitions
+from salesmart.settings import checkpoint_dir
 
 _PART, _POS, _TIE = "_key_part", "_key_pos", "_key_tie"
 
@@ -33,14 +33,16 @@ def dense_keys(df: DataFrame, key_name: str, order: Sequence[Column], num_partit
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or default_partitions(spark)
     sort_exprs = list(order)
     staged = df
     if spread_ties:
         staged = staged.withColumn(_TIE, F.monotonically_increasing_id())
         sort_exprs.append(F.col(_TIE).asc())
-    ranged = (staged.repartitionByRange(n, *sort_exprs)
-              .sortWithinPartitions(*sort_exprs)
+    # Without an explicit count, adaptive execution merges small neighbouring
+    # ranges, so a small table is not spread over many tiny partitions.
+    repartitioned = (staged.repartitionByRange(num_partitions, *sort_exprs) if num_partitions
+                     else staged.repartitionByRange(*sort_exprs))
+    ranged = (repartitioned.sortWithinPartitions(*sort_exprs)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()))
     ranged = ranged.checkpoint(eager=True)
