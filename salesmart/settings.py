@@ -71,11 +71,6 @@ def warehouse_dir(spark: SparkSession) -> str:
     return root.rstrip("/") if root != "/" else root
 
 
-def default_partitions(spark: SparkSession) -> int:
-    """Partition count for explicit repartitioning: the shuffle partition setting."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def ensure_dir(path: str) -> str:
     """Create a local folder if the path is on this machine's file system."""
     if "://" not in path or path.startswith("file:"):
