@@ -114,7 +114,7 @@ def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries, lateness, lines, rejects and load outcome per landed file."""
     lines = RawTables(spark, folder).feed_lines
     deliveries = (lines.groupBy("file_name")
-                  .agg(F.first("feed").alias("feed"),
+                  .agg(F.min("feed").alias("feed"),
                        F.countDistinct("landed_at").alias("deliveries"),
                        F.min("landed_at").alias("first_landed"),
                        F.max("landed_at").alias("last_landed")))
