@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,13 +108,12 @@ def _audit_result(spark: SparkSession, audit: list[AuditRow], columns: list[str]
 # Query entry points: (spark, folder of raw tables) -> DataFrame.
 
 def load_silver(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """Rebuild and store the six clean tables; row count per stored table."""
-    store = TableStore(spark)
-    run_silver_load(RawTables(spark, folder), store, as_of)
-    counts = [store.read("silver", t.name).agg(F.lit(t.name).alias("table_name"),
-                                               F.count(F.lit(1)).alias("row_count"))
-              for t in RAW_TABLES]
-    return reduce(DataFrame.unionByName, counts)
+    """Rebuild and store the six clean tables; row count per stored table.
+
+    The counts are the rows each write committed (observed during the write), so
+    the stored tables are not scanned again."""
+    audit = run_silver_load(RawTables(spark, folder), TableStore(spark), as_of)
+    return spark.createDataFrame([(a.table_name, a.row_count) for a in audit], "table_name string, row_count bigint")
 
 
 def load_audit(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
