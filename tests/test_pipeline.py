@@ -126,3 +126,20 @@ def test_gold_views_follow_later_loads(spark, scratch_dir):
     assert after < before
     assert spark.sql("SELECT count(DISTINCT customer_id) FROM dim_customers").first()[0] == \
         store.read("silver", "crm_cust_info").count()
+
+
+def test_warehouse_refresh_records_a_clean_layer_failure(spark, scratch_dir):
+    from tests.landing import SALES_HEADER, delivery
+    store = TableStore(spark, f"{scratch_dir}/wh")
+    # Made-up extract: one sales line with an order date that no calendar has.
+    rows = delivery("sales_details", "sales_details_20240301_1.csv", dt.datetime(2024, 3, 2), SALES_HEADER,
+                    ["SO1,PX1,1,20240230,20240302,20240310,10,1,10"])
+    audit = run_warehouse_refresh(spark, landing_frame(spark, rows), store, AS_OF)
+    assert len(audit) == 15
+    status = {(a.layer, a.table_name): a.status for a in audit}
+    assert all(status[("bronze", t.name)] == "succeeded" for t in RAW_TABLES)
+    assert status[("silver", "crm_cust_info")] == "succeeded" and status[("silver", "crm_prd_info")] == "succeeded"
+    assert status[("silver", "crm_sales_details")] == "failed"
+    assert all(status[("silver", n)] == "failed" for n in ("erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"))
+    assert all(status[("gold", v)] == "failed" for v in ("dim_customers", "dim_products", "fact_sales"))
+    assert store.read("bronze", "crm_sales_details").count() == 1
