@@ -47,3 +47,14 @@ def test_fact_lookups_are_not_forced_into_broadcast_above_the_bound(spark, monke
         assert "SortMergeJoin" in text or "ShuffledHashJoin" in text
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_stored_fact_prunes_partitions_by_year(spark):
+    from salesmart.plans import pipeline
+    from salesmart.sources.store import TableStore
+    pipeline.materialize_fact_sales(spark, data_dir("sf0.01")).collect()
+    stored = TableStore(spark).read("gold", "fact_sales")
+    one_year = stored.filter("order_year = 2023")
+    text = one_year._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in text and "order_year" in text.split("PartitionFilters")[1].split("]")[0]
+    assert one_year.count() == stored.groupBy("order_year").count().filter("order_year = 2023").first()[1]
