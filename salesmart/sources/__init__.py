@@ -1,0 +1 @@
+"""Sources and sinks: raw-table reader, landing-log parser and the all-or-nothing table store."""
