@@ -191,17 +191,33 @@ def shipping_lead_times(spark: SparkSession, folder: str, as_of: _dt.datetime =
 # --- customers -------------------------------------------------------------------
 
 def build_customer_summary(star: Star) -> DataFrame:
+    """Per customer: orders, lines, spend, quantity, products, first and last order.
+
+    Lines are first combined per (customer, order) and distinct products per
+    (customer, product); both spread a customer with very many lines over many
+    tasks, and the per-customer steps then combine partial results only."""
     fact = star.fact_sales.filter(F.col("customer_key").isNotNull())
+    per_order = (fact.groupBy("customer_key", "order_number")
+                 .agg(F.count(F.lit(1)).alias("_lines"),
+                      _sum_long("sales_amount").alias("_sales"),
+                      _sum_long("quantity").alias("_quantity"),
+                      F.min("order_date").alias("_first"),
+                      F.max("order_date").alias("_last")))
+    per_customer = (per_order.groupBy("customer_key")
+                    .agg(F.count("order_number").alias("orders"),
+                         F.sum("_lines").alias("lines"),
+                         F.sum("_sales").alias("sales_amount"),
+                         F.sum("_quantity").alias("quantity"),
+                         F.min("_first").alias("first_order_date"),
+                         F.max("_last").alias("last_order_date")))
+    products = (fact.filter(F.col("product_key").isNotNull()).select("customer_key", "product_key").distinct()
+                .groupBy("customer_key").agg(F.count(F.lit(1)).alias("products")))
     as_of_date = clock(star.as_of).cast("date")
-    return (fact.groupBy("customer_key")
-            .agg(F.countDistinct("order_number").alias("orders"),
-                 F.count(F.lit(1)).alias("lines"),
-                 _sum_long("sales_amount").alias("sales_amount"),
-                 _sum_long("quantity").alias("quantity"),
-                 F.countDistinct("product_key").alias("products"),
-                 F.min("order_date").alias("first_order_date"),
-                 F.max("order_date").alias("last_order_date"))
-            .withColumn("recency_days", F.datediff(as_of_date, F.col("last_order_date"))))
+    return (per_customer.join(products, "customer_key", "left")
+            .select("customer_key", "orders", "lines", "sales_amount", "quantity",
+                    F.coalesce(F.col("products"), F.lit(0).cast("bigint")).alias("products"),
+                    "first_order_date", "last_order_date",
+                    F.datediff(as_of_date, F.col("last_order_date")).alias("recency_days")))
 
 
 def customer_summary(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
