@@ -80,3 +80,14 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text", most: int = SL
 def texts_of(batch: pa.RecordBatch, text: str = "text") -> list[str]:
     """The texts of a batch; a missing text counts as empty."""
     return [t or "" for t in batch.column(text).to_pylist()]
+
+
+@cache
+def folded_points() -> np.ndarray:
+    """Each code point as it counts in comparisons: letters in lower case, numbers, and a space for all else."""
+    kinds = code_point_kinds()
+    folded = np.full(len(kinds), ord(" "), dtype=np.uint32)
+    for point in np.flatnonzero((kinds == LETTER) | (kinds == NUMBER)).tolist():
+        lower = chr(point).lower()
+        folded[point] = ord(lower) if len(lower) == 1 else point
+    return folded
