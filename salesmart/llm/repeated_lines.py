@@ -81,6 +81,18 @@ def delete_repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> Dat
             .drop("__gone", "__document"))
 
 
+def keep_new_text(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
+    """The documents with only what no earlier document says; those that say nothing new go.
+
+    ``n_chars``, if there, follows the text. Texts that were blank or missing before stay.
+    """
+    left = delete_repeated_passages(docs.withColumnRenamed("deleted_lines", "__own"), words)
+    left = left.where("deleted_lines = 0 or text rlike '\\\\S'")
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.when(F.col("deleted_lines") > 0, F.length("text")).otherwise(F.col("n_chars")))
+    return left.drop("deleted_lines").withColumnRenamed("__own", "deleted_lines").select(docs.columns)
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without repeated passages, and the number of lines deleted from it."""
     return delete_repeated_passages(read_documents(spark, folder)).select("doc_id", "text", "deleted_lines")
