@@ -5,11 +5,11 @@ that agree in a band are candidates. A pair's signatures are compared batch by b
 After each, the pair goes if the posterior chance that it is similar enough is below a
 set miss probability. The pairs left are confirmed on their full sets.
 
-A band that many sets share is not turned into all its pairs. Each of its sets is first
-compared with three of them: the one that shares most bands with others, as the origin
-of many edited copies does, and two at random. That links nearly all that belong
-together. Where sets of a band are still in different groups, all of them are compared
-block by block, so that no link between groups is lost.
+A band that many sets share is not turned into all its pairs. Its sets are compared with
+one of them, the centre: the one that shares most bands with others, as the origin of many
+edited copies does. That links nearly all that belong together. If sets around a centre are
+still in different groups, all of them are compared block by block, so that no link
+between groups is lost.
 """
 
 from __future__ import annotations
@@ -33,11 +33,11 @@ SIMILARITY = 80
 SHINGLE_WORDS = 5
 
 # Bands of a signature and values in each. Two documents at the limit miss each other in
-# every band with a chance of (1 - 0.8 ** 6) ** 32, or 1 in 16,000.
-BANDS, ROWS = 32, 6
+# every band with a chance of (1 - 0.8 ** 5) ** 24, or 1 in 14,000.
+BANDS, ROWS = 24, 5
 
 # Chance at which a pair that may still be similar is dropped for its signatures, and values compared at a time.
-MISS, BATCH = 1e-5, 48
+MISS, BATCH = 1e-5, 40
 
 
 # Shingles of the documents that one task compares with as many others.
@@ -97,24 +97,37 @@ def _band_keys(signature: np.ndarray) -> list[int]:
 
 
 def sign(docs: DataFrame, words: int) -> DataFrame:
-    """Each document's id, number of shingles, digest of the set, band keys, and signature in two bytes a value."""
+    """Each document's id, number of shingles, digest of the set, and band keys."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in slices(batches):
-            sizes, digests, bands, signatures = [], [], [], []
+            sizes, digests, bands = [], [], []
             for text in texts_of(batch):
                 shingles = shingler.of(text)
-                signature = signature_of(shingles)
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                bands.append(_band_keys(signature) if len(shingles) else None)
-                signatures.append((signature >> np.uint64(48)).astype("<u2").tobytes())
+                bands.append(_band_keys(signature_of(shingles)) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
-                 pa.array(signatures, pa.binary())], names=["doc_id", "n_shingles", "digest", "bands", "signature"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "digest", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, digest binary, bands array<long>, signature binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, digest binary, bands array<long>")
+
+
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+    """The hashed shingles of each document, and its signature in two bytes a value."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler(words)
+        for batch in slices(batches):
+            sets = [shingler.of(text) for text in texts_of(batch)]
+            offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
+            values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+            signatures = [(signature_of(s) >> np.uint64(48)).astype("<u2").tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)), pa.array(signatures, pa.binary())],
+                names=["doc_id", "shingles", "signature"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>, signature binary")
 
 
 @cache
@@ -135,7 +148,7 @@ def _least_matches() -> list[int]:
     return least
 
 
-def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+def likely_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) that their signatures don't rule out."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,14 +160,15 @@ def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
                 left = left[matches[left] >= least]
             yield batch.select([0, 1]).take(pa.array(left))
 
-    signatures = signed.select("doc_id", "signature")
+    signatures = sets.select("doc_id", "signature")
     both = (pairs.join(signatures.toDF("a", "first"), "a").join(signatures.toDF("b", "second"), "b").select("a", "b", "first", "second"))
     return both.mapInArrow(run, "a long, b long")
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets (``doc_id``, ``shingles``) are similar enough."""
-    both = pairs.join(sets.toDF("a", "first"), "a").join(sets.toDF("b", "second"), "b")
+    full = sets.select("doc_id", "shingles")
+    both = pairs.join(full.toDF("a", "first"), "a").join(full.toDF("b", "second"), "b")
     shared = F.size(F.array_intersect("first", "second"))
     return both.where(100 * shared >= SIMILARITY * (F.size("first") + F.size("second") - shared)).select("a", "b")
 
@@ -162,13 +176,15 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def links_between_components(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between documents of different components that share a centre.
 
-    ``placed`` has doc_id, n_shingles, centre and component. Documents of a centre are dealt
+    ``placed`` has doc_id, centre and component. Documents of a centre are dealt
     into blocks of about BLOCK_SHINGLES, and every two blocks meet in one task, so a
     group of any size is compared in full, and only links leave the tasks.
     """
-    totals = placed.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n_shingles").alias("total"))
-    blocks = totals.where("low != high").select("centre", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("long").alias("blocks"))
-    dealt = (placed.join(blocks, "centre").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    apart = placed.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("centre")
+    left = placed.join(apart, "centre")
+    sizes = sets.select("doc_id", F.size("shingles").alias("size"))
+    blocks = left.join(sizes, "doc_id").groupBy("centre").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("long").alias("blocks"))
+    dealt = (left.join(blocks, "centre").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("doc_id", "component", "centre", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
@@ -191,7 +207,7 @@ def links_between_components(placed: DataFrame, sets: DataFrame) -> DataFrame:
         _, one = np.unique(np.stack([component[first], component[second]]), axis=1, return_index=True)
         return pa.table({"a": ids[first[one]], "b": ids[second[one]]})
 
-    return dealt.join(sets, "doc_id").groupBy("centre", "low", "high").applyInArrow(compare, "a long, b long")
+    return dealt.join(sets.drop("signature"), "doc_id").groupBy("centre", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -232,26 +248,17 @@ def group_documents(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     checkpoint_dir(spark)
     signed = sign(docs, words).checkpoint()
     equal = signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    chosen = (signed.join(equal, "digest").where("doc_id = first_id").dropDuplicates(["doc_id"])
-              .select("doc_id", "n_shingles", "bands", "signature"))
-    bands = chosen.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    chosen = signed.join(equal, "digest").where("doc_id = first_id").select("doc_id", "bands").dropDuplicates(["doc_id"])
+    bands = chosen.select("doc_id", F.explode("bands").alias("band"))
     shared = bands.join(bands.groupBy("band").count().where("count > 1"), "band").checkpoint()
     ranked = shared.join(shared.groupBy("doc_id").agg(F.sum("count").alias("neighbours")), "doc_id")
-    centres = ranked.groupBy("band").agg(F.array(
-        F.max_by("doc_id", "neighbours"), F.min_by("doc_id", F.xxhash64("doc_id")), F.max_by("doc_id", F.xxhash64("doc_id"))).alias("centres"))
-    shared = shared.drop("count").join(centres, "band")
-
-    wanted = shared.select("doc_id").distinct()
-    sets = shingle_sets(docs.join(wanted, "doc_id"), words).checkpoint()
+    centres = ranked.groupBy("band").agg(F.max_by("doc_id", "neighbours").alias("centre"))
+    near = shared.join(centres, "band").select("doc_id", "centre").distinct().checkpoint()
 
-    near = (shared.select("doc_id", F.explode("centres").alias("other")).where("doc_id != other")
-            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
-    links = confirmed_links(likely_pairs(near, chosen), sets).checkpoint()
-    found = components(links)
-
-    # Bands with the same centre are compared as one, each pair of sets once.
-    placed = (shared.select("doc_id", "n_shingles", F.col("centres")[0].alias("centre")).distinct().join(found, "doc_id", "left")
-              .withColumn("component", F.coalesce("component_id", "doc_id")).drop("component_id"))
+    wanted = docs.join(near.select("doc_id").distinct(), "doc_id").select("doc_id", "text").dropDuplicates(["doc_id"])
+    sets = shingle_sets(wanted, words).checkpoint()
+    links = confirmed_links(likely_pairs(near.where("doc_id != centre").toDF("a", "b"), sets), sets).checkpoint()
+    placed = near.join(components(links), "doc_id", "left").select("doc_id", "centre", F.coalesce("component_id", "doc_id").alias("component"))
     more = links_between_components(placed, sets)
 
     same = signed.join(equal, "digest").where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
@@ -261,19 +268,6 @@ def group_documents(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """The hashed shingles of each document; of texts under one id, the first set by its hashes counts."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(words)
-        for batch in slices(batches):
-            sets = [shingler.of(text).view(np.int64) for text in texts_of(batch)]
-            offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
-            values = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*sets, np.zeros(0, np.int64)])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), values], names=["doc_id", "shingles"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
-
-
 def keep_one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents without their near duplicates: of each group, the one with the smallest id stays.
 
