@@ -24,19 +24,19 @@ from salesmart.llm.texts import fold_of, read_documents, slices, texts_of
 from salesmart.settings import checkpoint_dir
 
 # Frequent tokens that are known to every task; counts of the others are joined.
-FREQUENT = 1 << 18
+FREQUENT = 1 << 17
 
 # Classes; the last one holds all tokens that are not frequent.
 CLASSES = 24
 
 # Hashed features, and how far back a feature's tokens stand.
-FEATURES, REACH = 1 << 16, 4
+FEATURES, REACH = 1 << 15, 4
 
 # Documents of the sample that trains the weights (about), rounds over it, and tokens in one update.
 SAMPLE, ROUNDS, UPDATE = 12_000, 3, 4096
 
 # Tasks that share the sample, and numbers that describe a token's contexts when classes are formed.
-TASKS, CONTEXT_NUMBERS = 6, 16
+TASKS, CONTEXT_NUMBERS = 6, 12
 
 # Different tokens that a task counts before it passes them on.
 COUNTED = 500_000

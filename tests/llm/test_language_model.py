@@ -22,7 +22,7 @@ def plain_base(training: list[str], text: str) -> tuple[int, int, float]:
 def test_odd_rows_and_counts(spark):
     # Made-up training texts of two kinds, so that a word tells which words follow.
     training = ["red green blue red blue green"] * 30 + ["one two three two one three"] * 30 + ["rare words here", "other"]
-    rows = [(1, None, 1), (2, "", 1), (None, "red green", 1), (3, "RED unseen rare one", 1), (3, "RED unseen rare one", 1), (4, "blue red " * 40_000, 1)]
+    rows = [(1, None, 1), (2, "", 1), (None, "red green", 1), (3, "RED unseen rare one", 1), (3, "RED unseen rare one", 1), (4, "red green blue red blue green " * 10_000, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
     learned = spark.createDataFrame([(t,) for t in training], "text string")
     got = language_model.score_texts(docs, learned).collect()
