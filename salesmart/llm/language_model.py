@@ -158,6 +158,8 @@ class LanguageModel:
             rows = [r[start - low:] for r in features_of(ids[part], place[part])]
             chances = class_chances(self.weights, rows)
             model[start:start + len(chances)] += np.log10(chances[np.arange(len(chances)), self.classes[ids[start:start + len(chances)]]] + 1e-30)
+        if not self.total:
+            model[:] = 0
         base = np.append(np.log10((self.counts + 0.5) / (self.total + 0.5 * (self.kinds + 1))), 0)[ids]
         frequent = ids >= 0
         sums = [np.add.reduceat(values, begins).tolist() for values in (frequent.astype(np.int64), base, model)]
@@ -165,11 +167,27 @@ class LanguageModel:
         return [(len(w), *numbers, list(o), list(o.values())) for w, *numbers, o in zip(words, *sums, others)]
 
 
-def train(docs: DataFrame, counts: DataFrame) -> LanguageModel:
-    """Form classes and train the weights on a sample of ``docs``, given the token counts of all of them."""
+def least_frequent_count(counts: DataFrame) -> int:
+    """The count from which on tokens are frequent: at most FREQUENT tokens have it, and none that stands once."""
+    level = F.floor(F.log2("count") * 16)
+    left, least = FREQUENT, 1 << 62
+    levels = counts.where("count > 1").groupBy(level.alias("level")).agg(F.count("*").alias("tokens"), F.min("count").alias("least"))
+    for row in sorted(levels.collect(), reverse=True):  # under a thousand
+        left -= row.tokens
+        if left < 0:
+            break
+        least = row.least
+    return least
+
+
+def train(docs: DataFrame, counts: DataFrame, least: int) -> LanguageModel:
+    """Form classes and train the weights on a sample of ``docs``, given the token counts of all of them.
+
+    Tokens that stand at least ``least`` times are frequent.
+    """
     spark = docs.sparkSession
     total, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.where("count > 1").orderBy(F.desc("count"), "token").limit(FREQUENT).toArrow()
+    top = counts.where(F.col("count") >= least).toArrow()
     frequent = list(zip(top.column("token").to_pylist(), top.column("count").to_pylist()))
     model = LanguageModel({t: i for i, (t, _) in enumerate(frequent)}, np.array([c for _, c in frequent], dtype=np.float64),
                           np.full(len(frequent) + 1, CLASSES - 1), np.zeros((FEATURES, CLASSES), dtype=np.float32), total, kinds)
@@ -234,12 +252,9 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id") -> Da
     """
     checkpoint_dir(docs.sparkSession)
     counts = count_tokens(training).checkpoint()
-    model = train(training, counts)
-    rare = counts
-    if model.tokens:  # those after the last frequent one
-        last = next(reversed(model.tokens))
-        least = F.lit(int(model.counts[-1]))
-        rare = counts.where((F.col("count") == 1) | (F.col("count") < least) | (F.col("count") == least) & (F.col("token") > F.lit(last)))
+    least = least_frequent_count(counts)
+    model = train(training, counts, least)
+    rare = counts.where(F.col("count") < least)
     kinds, mass, once, twice = rare.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") == 1),
                                         F.count_if(F.col("count") == 2)).first()
     discount = once / (once + 2 * twice) if once else 0.5
