@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.operators.joins import has_at_most
 from salesmart.operators.keys import dense_keys
 
 
@@ -46,40 +45,30 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], newest: str,
     return df.groupBy(*keys).agg(best).select("best.r.*")
 
 
-# Inputs up to this many rows take a neighbour's values with a window (one task
-# per group); larger inputs use global positions, which split any group.
-WINDOW_MAX_ROWS = 10_000_000
-
-
 def with_neighbor(df: DataFrame, group_key: Column, order: Sequence[Column], columns: Sequence[str],
-                  step: int = 1, prefix: str = "_next_", window_max_rows: int = WINDOW_MAX_ROWS,
-                  row_bound: int | None = None) -> DataFrame:
+                  step: int = 1, prefix: str = "_next_") -> DataFrame:
     """Append, for each row, ``columns`` of the row ``step`` places later (or earlier,
     for a negative step) in its group's ``order``; NULL when there is no such row.
 
-    Small inputs use ``lead``/``lag`` over a window. Larger ones number all rows by
-    (group, order) with the distributed dense-key operator and join each row to the
-    row at position + ``step``: an equi-join on unique positions, so a group
-    holding a large share of the rows is spread over many tasks.
+    A group with a key is one thing's history, so it is short, and a window takes the
+    neighbour. Rows without a key form one group of any size: they are numbered with the
+    distributed dense-key operator, and each is joined to the row at position + ``step``.
     """
     names = [f"{prefix}{c}" for c in columns]
-    small = (row_bound <= window_max_rows) if row_bound is not None else has_at_most(df, window_max_rows)
-    if small:
-        w = Window.partitionBy(group_key).orderBy(*order)
-        shifted = [(F.lead(c, step) if step > 0 else F.lag(c, -step)).over(w).alias(n)
-                   for c, n in zip(columns, names)]
-        return df.select("*", *shifted)
-    staged = df.withColumn("_group", group_key)
-    positioned, _ = dense_keys(staged, "_pos", [F.col("_group").asc_nulls_first(), *order], spread_ties=False)
-    neighbor = positioned.select((F.col("_pos") - step).alias("_pos"), F.col("_group").alias("_neighbor_group"),
-                                 *[F.col(c).alias(n) for c, n in zip(columns, names)])
-    joined = positioned.join(neighbor, "_pos", "left")
-    same_group = F.col("_group").eqNullSafe(F.col("_neighbor_group"))
-    return joined.select(*df.columns, *[F.when(same_group, F.col(n)).alias(n) for n in names])
+    w = Window.partitionBy(group_key).orderBy(*order)
+    shifted = [(F.lead(c, step) if step > 0 else F.lag(c, -step)).over(w).alias(n)
+               for c, n in zip(columns, names)]
+    keyed = df.filter(group_key.isNotNull()).select("*", *shifted)
+    unkeyed = df.filter(group_key.isNull())
+    if unkeyed.isEmpty():
+        return keyed
+    positioned, _ = dense_keys(unkeyed, "_pos", order, spread_ties=False)
+    neighbor = positioned.select((F.col("_pos") - step).alias("_pos"), *[F.col(c).alias(n) for c, n in zip(columns, names)])
+    return keyed.union(positioned.join(neighbor, "_pos", "left").select(*df.columns, *names))
 
 
 def close_versions(df: DataFrame, group_key: Column, start: str, tie: str,
-                   end_name: str = "end_date", row_bound: int | None = None) -> DataFrame:
+                   end_name: str = "end_date") -> DataFrame:
     """Close each version the day before the next version of its group starts.
 
     Versions of a group are ordered by the raw ``start`` (NULL first) and then
@@ -87,7 +76,7 @@ def close_versions(df: DataFrame, group_key: Column, start: str, tie: str,
     end). Equal starts make the earlier version end the day before it begins.
     """
     order = [F.col(start).asc_nulls_first(), F.col(tie).asc_nulls_first()]
-    with_next = with_neighbor(df, group_key, order, [start], prefix="_next_", row_bound=row_bound)
+    with_next = with_neighbor(df, group_key, order, [start], prefix="_next_")
     return (with_next.withColumn(end_name, F.date_sub(F.col(f"_next_{start}").cast("date"), 1))
             .drop(f"_next_{start}"))
 

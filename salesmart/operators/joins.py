@@ -13,19 +13,21 @@ from salesmart.functions.text import match_key
 
 MATCH = "_match_key"
 
-# Largest lookup (in rows) that is broadcast on the strength of a row count.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest lookup, in bytes, that is copied to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def measured_bytes(df: DataFrame) -> int:
+    """Size of the rows: eight bytes a value, and the length of texts."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    row = sum(texts, F.lit(8 * len(df.columns)).cast("bigint"))
+    return df.agg(F.sum(row)).first()[0] or 0
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven to be small;
-    otherwise leave the strategy to the planner (sort-merge or a runtime broadcast)."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for broadcast only when its measured size is small; otherwise
+    leave the strategy to the planner (sort-merge or a runtime broadcast)."""
+    return F.broadcast(df) if measured_bytes(df) <= BROADCAST_MAX_BYTES else df
 
 
 def with_match_key(df: DataFrame, key: str | Column) -> DataFrame:
@@ -34,15 +36,15 @@ def with_match_key(df: DataFrame, key: str | Column) -> DataFrame:
 
 
 def enrich(df: DataFrame, lookup: DataFrame, left_key: str | Column, right_key: str | Column,
-           columns: list[str | Column], bounded: int | None = None) -> DataFrame:
+           columns: list[str | Column], small: bool = False) -> DataFrame:
     """Left join ``lookup`` on business keys and add ``columns`` from it.
 
-    With ``bounded`` the lookup is broadcast when it has at most that many rows.
+    With ``small`` the lookup is measured and broadcast if it is small indeed.
     Without it the planner decides, so a lookup that grows with the data is
     shuffled by key rather than copied to every task.
     """
     right = lookup.select(match_key(right_key).alias(MATCH), *columns).filter(F.col(MATCH).isNotNull())
-    if bounded is not None:
-        right = broadcast_if_bounded(right, bounded)
+    if small:
+        right = broadcast_if_small(right)
     left = df if MATCH in df.columns else with_match_key(df, left_key)
     return left.join(right, MATCH, "left")

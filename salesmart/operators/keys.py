@@ -5,7 +5,7 @@ task. Here the rows are range-partitioned and sorted on the key order, each row
 records its partition and its position in it, and the result is checkpointed
 (range bounds are sampled, so two evaluations could split rows differently).
 The row count of each partition - one number per partition - gives each
-partition's first key; those offsets enter the plan as a literal map, so the
+partition's first key; those offsets enter the plan as a literal array, so the
 keyed rows need no join at all. The exact row count comes for free and serves
 as a proven size bound for later broadcast decisions.
 """
@@ -47,13 +47,13 @@ def dense_keys(df: DataFrame, key_name: str, order: Sequence[Column], num_partit
               .withColumn(_POS, F.monotonically_increasing_id()))
     ranged = ranged.checkpoint(eager=True)
     counts = sorted((r[0], r[1]) for r in ranged.groupBy(_PART).count().collect())
-    offsets, total = [], 0
+    offsets, total = [0] * (counts[-1][0] + 1 if counts else 0), 0
     for part, rows in counts:
-        offsets += [F.lit(part), F.lit(total)]
+        offsets[part] = total
         total += rows
     if not offsets:
         return ranged.select(*df.columns, F.lit(None).cast("bigint").alias(key_name)), 0
-    first_key = F.element_at(F.create_map(*offsets), F.col(_PART))
+    first_key = F.get(F.lit(offsets), F.col(_PART)).cast("bigint")
     local_pos = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
     keyed = ranged.select(*df.columns, (first_key + local_pos + F.lit(1)).cast("bigint").alias(key_name))
     return keyed, total

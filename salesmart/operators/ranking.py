@@ -1,11 +1,10 @@
 """Rank within groups (SQL ``rank()``, descending, NULLs last) at any group size.
 
-A window partitioned by the group sorts each group in one task, which is fine
-while groups are small. Above ``window_max_rows`` rows the rank is computed from
-global positions instead: rows are numbered by (group, value descending) with
-the distributed dense-key operator; a row's rank is the first position of its
-(group, value) tie minus the first position of its group, plus one. That takes
-two aggregations and one join by (group, value), none of which puts a whole
+A window partitioned by the group would sort each group in one task, and a group may
+hold a large share of all rows. So the rank is computed from global positions: rows are
+numbered by (group, value descending) with the distributed dense-key operator; a row's
+rank is the first position of its (group, value) tie minus the first position of its
+group, plus one. That takes two aggregations and two joins, none of which puts a whole
 group in one task.
 """
 
@@ -13,34 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import has_at_most
 from salesmart.operators.keys import dense_keys
 
-# Inputs up to this many rows are ranked with a window (one task per group).
-WINDOW_MAX_ROWS = 10_000_000
-
-
-def rank_desc(df: DataFrame, groups: Sequence[str], value: str, name: str,
-              window_max_rows: int = WINDOW_MAX_ROWS, row_bound: int | None = None) -> DataFrame:
+def rank_desc(df: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """Append ``name`` = 1 + rows of the same group with a strictly greater ``value``;
-    rows with NULL value rank after all non-NULL values of their group.
-
-    ``row_bound``, a known upper bound on the rows of ``df``, saves the row check."""
+    rows with NULL value rank after all non-NULL values of their group."""
     order = F.col(value).desc_nulls_last()
-    small = row_bound <= window_max_rows if row_bound is not None else has_at_most(df, window_max_rows)
-    if small:
-        return df.withColumn(name, F.rank().over(Window.partitionBy(*groups).orderBy(order)).cast("int"))
     positioned, _ = dense_keys(df, "_pos", [*(F.col(g).asc_nulls_first() for g in groups), order])
-    group_start = positioned.groupBy(*groups).agg(F.min("_pos").alias("_group_start"))
-    tie_start = positioned.groupBy(*groups, value).agg(F.min("_pos").alias("_tie_start"))
-    keys = [*groups, value]
-    cond = [positioned[k].eqNullSafe(tie_start[k]) for k in keys]
-    with_tie = positioned.join(tie_start, cond, "inner").select(
-        *[positioned[c] for c in df.columns], "_pos", "_tie_start")
-    gcond = [with_tie[g].eqNullSafe(group_start[g]) for g in groups]
-    ranked = with_tie.join(group_start, gcond, "inner") if groups else with_tie.join(group_start)
-    return ranked.select(*[with_tie[c] for c in df.columns],
-                         (F.col("_tie_start") - F.col("_group_start") + 1).cast("int").alias(name))
+    starts = {"_group_start": list(groups), "_tie_start": [*groups, value]}
+    for start, keys in starts.items():
+        firsts = positioned.groupBy(*keys).agg(F.min("_pos").alias(start))
+        renamed = firsts.select(*[F.col(k).alias(f"{start}_{i}") for i, k in enumerate(keys)], start)
+        same = [F.col(k).eqNullSafe(F.col(f"{start}_{i}")) for i, k in enumerate(keys)]
+        positioned = positioned.join(renamed, same, "inner") if keys else positioned.crossJoin(renamed)
+    return positioned.select(*df.columns, (F.col("_tie_start") - F.col("_group_start") + 1).cast("int").alias(name))

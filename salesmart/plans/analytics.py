@@ -77,8 +77,7 @@ def build_product_performance(star: Star) -> DataFrame:
                         _sum_long("quantity").alias("quantity"),
                         F.sum(F.col("quantity").cast("bigint") * F.col("product_cost")).alias("cost")))
     with_margin = per_product.withColumn("margin", F.col("revenue") - F.col("cost"))
-    # One row per product key: the product dimension's exact size bounds the rows.
-    return rank_desc(with_margin, ["category"], "revenue", "category_rank", row_bound=star.dim_product_rows)
+    return rank_desc(with_margin, ["category"], "revenue", "category_rank")
 
 
 def product_performance(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
@@ -293,8 +292,8 @@ def customer_revenue_deciles(spark: SparkSession, folder: str, as_of: _dt.dateti
     """Buying customers in ten equal-count spend groups, with each group's revenue share.
 
     Positions come from the distributed dense-key operator (no single-task sort)."""
-    summary = build_customer_summary(Star.from_folder(spark, folder, as_of))
-    spend = summary.select("customer_key", F.coalesce("sales_amount", F.lit(0).cast("bigint")).alias("spend"))
+    fact = Star.from_folder(spark, folder, as_of).fact_sales.filter(F.col("customer_key").isNotNull())
+    spend = fact.groupBy("customer_key").agg(F.coalesce(_sum_long("sales_amount"), F.lit(0).cast("bigint")).alias("spend"))
     # Positions come with the exact number of buying customers, which fixes the bounds.
     ranked, n = dense_keys(spend, "position", [F.col("spend").desc(), F.col("customer_key").asc()])
     deciles = ranked.withColumn("decile", F.ceil(F.lit(10) * F.col("position") / F.lit(n)).cast("int"))

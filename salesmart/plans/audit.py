@@ -41,7 +41,7 @@ class AuditRow:
         state = getattr(error, "getSqlState", None)
         error_class = (condition() if callable(condition) else None) or type(error).__name__
         return cls(layer, table, "failed", None, error_class, state() if callable(state) else None,
-                   str(error).strip().splitlines()[0][:1000] if str(error).strip() else type(error).__name__,
+                   str(error).strip() or type(error).__name__,
                    _elapsed_ms(started))
 
     def as_tuple(self) -> tuple:

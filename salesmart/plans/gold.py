@@ -18,20 +18,12 @@ from pyspark.sql import functions as F
 from salesmart.functions.codes import prefer_known
 from salesmart.functions.text import match_key
 from salesmart.operators.history import current_versions
-from salesmart.operators.joins import MATCH, enrich, with_match_key
-from salesmart.operators.keys import dense_keys
+from salesmart.operators.joins import MATCH, broadcast_if_small, enrich, with_match_key
+from salesmart.operators.keys import assign_dense_keys
 from salesmart.plans.silver import Silver
 from salesmart.settings import AS_OF
 from salesmart.sources.raw import RawTables
 
-# Category lists are small reference data; they are broadcast after a row check.
-CATEGORY_BROADCAST_ROWS = 100_000
-
-# A dimension's key lookup (business key and surrogate key) is broadcast to the
-# fact's tasks when the dimension has at most this many rows (its exact count is
-# known from key assignment); larger dimensions are joined by key with a shuffle.
-KEY_LOOKUP_BROADCAST_ROWS = 5_000_000
-
 DIM_CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country",
                         "marital_status", "gender", "birth_date", "create_date"]
 DIM_PRODUCT_COLUMNS = ["product_id", "product_number", "product_name", "category_id", "category",
@@ -41,11 +33,6 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "sh
 
 
 def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    return keyed_dim_customers(customers, demographics, locations)[0]
-
-
-def keyed_dim_customers(customers: DataFrame, demographics: DataFrame,
-                        locations: DataFrame) -> tuple[DataFrame, int]:
     """Clean customers enriched with ERP birth date, gender and country.
 
     Both ERP lookups join on the same case-insensitive key, so the customers are
@@ -67,18 +54,13 @@ def keyed_dim_customers(customers: DataFrame, demographics: DataFrame,
         F.col("cst_create_date").alias("create_date"),
     )
     order = [F.col(c).asc_nulls_first() for c in DIM_CUSTOMER_COLUMNS]
-    keyed, n = dense_keys(rows, "customer_key", order)
-    return keyed.select("customer_key", *DIM_CUSTOMER_COLUMNS), n
+    return assign_dense_keys(rows, "customer_key", order).select("customer_key", *DIM_CUSTOMER_COLUMNS)
 
 
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    return keyed_dim_products(products, categories)[0]
-
-
-def keyed_dim_products(products: DataFrame, categories: DataFrame) -> tuple[DataFrame, int]:
     """Current product versions with their category, subcategory and maintenance."""
     joined = enrich(current_versions(products), categories, "cat_id", "id", ["cat", "subcat", "maintenance"],
-                    bounded=CATEGORY_BROADCAST_ROWS)
+                    small=True)
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -93,29 +75,26 @@ def keyed_dim_products(products: DataFrame, categories: DataFrame) -> tuple[Data
     )
     order = ([F.col("start_date").asc_nulls_first(), match_key("product_number").asc_nulls_first()]
              + [F.col(c).asc_nulls_first() for c in DIM_PRODUCT_COLUMNS if c != "start_date"])
-    keyed, n = dense_keys(rows, "product_key", order)
-    return keyed.select("product_key", *DIM_PRODUCT_COLUMNS), n
+    return assign_dense_keys(rows, "product_key", order).select("product_key", *DIM_PRODUCT_COLUMNS)
 
 
 def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
                      product_attrs: Sequence[str] = (), customer_attrs: Sequence[str] = (),
-                     product_rows: int | None = None, customer_rows: int | None = None) -> DataFrame:
+                     measured: bool = False) -> DataFrame:
     """One row per clean sales line with product and customer surrogate keys.
 
     ``product_attrs``/``customer_attrs`` carry dimension columns along the key
     lookups (the same rows a later join on the surrogate key would give), so
-    reports over the star need no second join. ``product_rows``/``customer_rows``
-    (exact dimension sizes, when known) let a small dimension's lookup be
-    broadcast so the fact is not shuffled for it.
+    reports over the star need no second join. With ``measured`` the lookups' sizes
+    are taken first (cheap over checkpointed or stored dimensions), and a small
+    lookup is broadcast so that the fact is not shuffled for it.
     """
     prod = (dim_products.select(match_key("product_number").alias(MATCH), "product_key", *product_attrs)
             .filter(F.col(MATCH).isNotNull()))
     cust = (dim_customers.select(F.col("customer_id").alias("_customer_id"), "customer_key", *customer_attrs)
             .filter(F.col("_customer_id").isNotNull()))
-    if product_rows is not None and product_rows <= KEY_LOOKUP_BROADCAST_ROWS:
-        prod = F.broadcast(prod)
-    if customer_rows is not None and customer_rows <= KEY_LOOKUP_BROADCAST_ROWS:
-        cust = F.broadcast(cust)
+    if measured:
+        prod, cust = broadcast_if_small(prod), broadcast_if_small(cust)
     with_product = with_match_key(sales, "sls_prd_key").join(prod, MATCH, "left")
     with_customer = with_product.join(cust, with_product["sls_cust_id"] == cust["_customer_id"], "left")
     return with_customer.select(
@@ -144,36 +123,31 @@ class Star:
         self.raw = raw
         self.as_of = as_of
         self.silver = silver if silver is not None else Silver(raw, as_of)
-        self._dim_customers: tuple[DataFrame, int] | None = None
-        self._dim_products: tuple[DataFrame, int] | None = None
+        self._dim_customers: DataFrame | None = None
+        self._dim_products: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> "Star":
         return cls(RawTables(spark, folder), as_of)
 
-    def _customers(self) -> tuple[DataFrame, int]:
+    def _customers(self) -> DataFrame:
         if self._dim_customers is None:
             s = self.silver
-            self._dim_customers = keyed_dim_customers(s.customers, s.demographics, s.locations)
+            self._dim_customers = build_dim_customers(s.customers, s.demographics, s.locations)
         return self._dim_customers
 
-    def _products(self) -> tuple[DataFrame, int]:
+    def _products(self) -> DataFrame:
         if self._dim_products is None:
-            self._dim_products = keyed_dim_products(self.silver.products, self.silver.categories)
+            self._dim_products = build_dim_products(self.silver.products, self.silver.categories)
         return self._dim_products
 
     @property
     def dim_customers(self) -> DataFrame:
-        return self._customers()[0]
+        return self._customers()
 
     @property
     def dim_products(self) -> DataFrame:
-        return self._products()[0]
-
-    @property
-    def dim_product_rows(self) -> int:
-        """Exact number of rows of the product dimension."""
-        return self._products()[1]
+        return self._products()
 
     def build_dimensions(self) -> None:
         """Build both dimensions; their jobs are independent and run side by side."""
@@ -184,10 +158,8 @@ class Star:
 
     def fact(self, product_attrs: Sequence[str] = (), customer_attrs: Sequence[str] = ()) -> DataFrame:
         self.build_dimensions()
-        products, product_rows = self._products()
-        customers, customer_rows = self._customers()
-        return build_fact_sales(self.silver.sales, products, customers, product_attrs, customer_attrs,
-                                product_rows, customer_rows)
+        return build_fact_sales(self.silver.sales, self.dim_products, self.dim_customers, product_attrs, customer_attrs,
+                                measured=True)
 
     @property
     def fact_sales(self) -> DataFrame:

@@ -77,14 +77,19 @@ def run_silver_load(raw, store: TableStore, as_of: _dt.datetime = AS_OF) -> list
         except Exception as error:
             audit.append(AuditRow.failed("silver", name, error, start))
             record_audit(store, audit)
+            republish(store, as_of)
             raise LoadFailed(f"clean load stopped at {name}: {error}", audit) from error
     record_audit(store, audit)
-    if any(store.spark.catalog.tableExists(v) for v in GOLD_VIEWS):
-        # Published views are snapshots of the tables they were built from.
-        publish(stored_star(store, as_of))
+    republish(store, as_of)
     return audit
 
 
+def republish(store: TableStore, as_of: _dt.datetime = AS_OF) -> None:
+    """Renew views that are published: they are snapshots of the tables they were built from."""
+    if any(store.spark.catalog.tableExists(v) for v in GOLD_VIEWS) and all(store.exists("silver", t) for t in SILVER_BUILDERS):
+        publish(stored_star(store, as_of))
+
+
 def publish(star: Star) -> dict[str, DataFrame]:
     """Register the star schema under its view names for SQL users.
 
@@ -117,8 +122,13 @@ def load_silver(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -
 
 
 def load_audit(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """Audit rows of one clean-layer load (also appended to the stored audit log)."""
-    audit = run_silver_load(RawTables(spark, folder), TableStore(spark), as_of)
+    """Audit rows of one clean-layer load (also appended to the stored audit log).
+
+    A load that fails returns its rows too, the last one with the error."""
+    try:
+        audit = run_silver_load(RawTables(spark, folder), TableStore(spark), as_of)
+    except LoadFailed as failure:
+        audit = failure.audit
     return audit_frame(spark, audit)
 
 
@@ -142,6 +152,7 @@ def full_refresh(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF)
     text_cols = [f.name for f in clean.schema.fields if isinstance(f.dataType, T.StringType)]
     store.replace(conform(clean, clean_text_limits("crm_sales_details", text_cols), "crm_sales_details"),
                   "silver", "crm_sales_details")
+    republish(store, as_of)
     return store.read("silver", "crm_sales_details")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -69,10 +68,3 @@ def warehouse_dir(spark: SparkSession) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root.rstrip("/") if root != "/" else root
-
-
-def ensure_dir(path: str) -> str:
-    """Create a local folder if the path is on this machine's file system."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path

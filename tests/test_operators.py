@@ -149,35 +149,31 @@ def test_dense_keys_empty(spark):
     assert n == 0 and keyed.count() == 0
 
 
-@pytest.mark.parametrize("window_max_rows", [10_000_000, 10])
-def test_rank_desc_both_ways(spark, window_max_rows):
+def test_rank_desc(spark):
     from salesmart.operators.ranking import rank_desc
     rows = [("a", 5), ("a", 9), ("a", 9), ("a", None), ("a", 1), ("b", 3), (None, 2), (None, 2), (None, None)]
     df = spark.createDataFrame(rows, "g string, v int")
     got = sorted(((r.g or ""), r.v if r.v is not None else -1, r.rk)
-                 for r in rank_desc(df, ["g"], "v", "rk", window_max_rows).collect())
+                 for r in rank_desc(df, ["g"], "v", "rk").collect())
     assert got == sorted([("a", 5, 3), ("a", 9, 1), ("a", 9, 1), ("a", -1, 5), ("a", 1, 4), ("b", 3, 1),
                           ("", 2, 1), ("", 2, 1), ("", -1, 3)])
 
 
-@pytest.mark.parametrize("window_max_rows", [10_000_000, 1])
-def test_neighbors_both_ways(spark, window_max_rows):
+def test_neighbors_of_rows_with_and_without_a_key(spark):
     from salesmart.operators.history import with_neighbor
     rows = [(1, "K", 10), (2, "k ", 20), (3, "K", 30), (4, "E", 5), (5, None, 1), (6, None, 2)]
     df = spark.createDataFrame(rows, "id bigint, key string, v int")
     order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
-    nxt = with_neighbor(df, F.upper(F.rtrim("key")), order, ["id"], step=1, window_max_rows=window_max_rows)
-    prev = with_neighbor(df, F.upper(F.rtrim("key")), order, ["id"], step=-1, prefix="_prev_",
-                         window_max_rows=window_max_rows)
+    nxt = with_neighbor(df, F.upper(F.rtrim("key")), order, ["id"], step=1)
+    prev = with_neighbor(df, F.upper(F.rtrim("key")), order, ["id"], step=-1, prefix="_prev_")
     assert {r.id: r._next_id for r in nxt.collect()} == {1: 2, 2: 3, 3: None, 4: None, 5: 6, 6: None}
     assert {r.id: r._prev_id for r in prev.collect()} == {1: None, 2: 1, 3: 2, 4: None, 5: None, 6: 5}
 
 
-def test_validity_ranges_distributed_path(spark):
+def test_validity_ranges_with_missing_keys(spark):
     rows = [(1, "K", dt.datetime(2024, 1, 1)), (2, "k ", dt.datetime(2024, 3, 1)),
             (3, "E", dt.datetime(2024, 5, 1)), (4, "E", dt.datetime(2024, 5, 1)),
             (5, None, dt.datetime(2024, 1, 1)), (6, None, None)]
     df = spark.createDataFrame(rows, "id bigint, key string, start timestamp_ntz")
-    got = {r.id: r.end_date for r in close_versions(df, F.upper(F.rtrim("key")), "start", "id", row_bound=10**12)
-           .collect()}
+    got = {r.id: r.end_date for r in close_versions(df, F.upper(F.rtrim("key")), "start", "id").collect()}
     assert got == {1: dt.date(2024, 2, 29), 2: None, 3: dt.date(2024, 4, 30), 4: None, 5: None, 6: dt.date(2023, 12, 31)}

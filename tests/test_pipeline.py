@@ -143,3 +143,24 @@ def test_warehouse_refresh_records_a_clean_layer_failure(spark, scratch_dir):
     assert all(status[("silver", n)] == "failed" for n in ("erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"))
     assert all(status[("gold", v)] == "failed" for v in ("dim_customers", "dim_products", "fact_sales"))
     assert store.read("bronze", "crm_sales_details").count() == 1
+
+
+def test_gold_views_follow_full_refreshes(spark, scratch_dir):
+    from salesmart.plans import pipeline
+    path = data_dir("sf0.001")
+    pipeline.publish_gold_views(spark, path)
+    lines = spark.sql("SELECT count(*) FROM fact_sales").first()[0]
+    fewer = copy_raw(spark, f"{scratch_dir}/fewer", {"crm_sales_details": RawTables(spark, path).crm_sales_details.limit(100)})
+    pipeline.full_refresh(spark, fewer)
+    assert 100 <= spark.sql("SELECT count(*) FROM fact_sales").first()[0] < 150 < lines  # a few keys match several rows
+    pipeline.full_refresh(spark, path)
+    assert spark.sql("SELECT count(*) FROM fact_sales").first()[0] == lines
+
+
+def test_load_audit_returns_the_failed_row(spark, scratch_dir):
+    from salesmart.plans import pipeline
+    locations = RawTables(spark, data_dir("sf0.001")).erp_loc_a101
+    long_country = spark.createDataFrame([("CS-1", "C" * 21)], locations.schema)  # made up: longer than the column
+    bad = copy_raw(spark, f"{scratch_dir}/bad", {"erp_loc_a101": locations.unionByName(long_country)})
+    audit = pipeline.load_audit(spark, bad).collect()
+    assert [a.status for a in audit] == ["succeeded"] * 4 + ["failed"] and "erp_loc_a101.cntry exceeds" in audit[-1].error_message

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from salesmart.plans import analytics, gold, silver
+from salesmart.operators import joins
+from salesmart.plans import analytics, silver
 from salesmart.plans.gold import Star
 from tests.conftest import data_dir
 
@@ -40,7 +41,7 @@ def test_flagship_broadcasts_lookups_and_prunes_the_scan(spark):
 
 
 def test_fact_lookups_are_not_forced_into_broadcast_above_the_bound(spark, monkeypatch):
-    monkeypatch.setattr(gold, "KEY_LOOKUP_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan(Star.from_folder(spark, data_dir("sf0.01")).fact_sales)
