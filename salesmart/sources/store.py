@@ -22,7 +22,7 @@ from salesmart.settings import warehouse_dir
 SLOTS = ("a", "b")
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -30,7 +30,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def success_time(spark: SparkSession, folder: str) -> int | None:
     """Modification time (ms) of a folder's ``_SUCCESS`` marker, or None."""
-    p, fs = _hadoop_path(spark, f"{folder}/_SUCCESS")
+    p, fs = hadoop_path(spark, f"{folder}/_SUCCESS")
     return fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None
 
 
@@ -62,7 +62,7 @@ class TableStore:
 
     def _partition_columns(self, location: str) -> list[str]:
         """Partition columns of a stored slot, from its nested ``name=value`` folders."""
-        p, fs = _hadoop_path(self.spark, location)
+        p, fs = hadoop_path(self.spark, location)
         columns: list[str] = []
         while True:
             parts = [st.getPath() for st in fs.listStatus(p)

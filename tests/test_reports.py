@@ -34,8 +34,9 @@ def test_every_reference_sql_has_a_query():
     job_queries = {"full_refresh", "load_silver", "publish_gold_views", "materialize_fact_sales"}
     stream_queries = {"sales_feed_stream", "sales_feed_daily_totals", "customer_feed_merge",
                       "incremental_bronze_load"}
+    insight_queries = {"customer_lifetime_value", "products_bought_together", "margin_at_order_date", "store_gold_star"}
     assert all(hasattr(bronze, name) for name in bronze_queries)
-    assert set(available()) - star_tables - bronze_queries - job_queries - stream_queries <= set(QUERIES)
+    assert set(available()) - star_tables - bronze_queries - job_queries - stream_queries - insight_queries <= set(QUERIES)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
