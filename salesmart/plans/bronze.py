@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.audit import AuditRow, record_audit
+from salesmart.plans.audit import AuditRow, LoadFailed, record_audit
 from salesmart.schemas import CRM_SALES_DETAILS, RAW_TABLES
 from salesmart.sources.feeds import (
     MAX_REJECTS,
@@ -83,7 +83,7 @@ def run_bronze_load(spark: SparkSession, lines: DataFrame, store: TableStore,
             except Exception as error:
                 audit.append(AuditRow.failed("bronze", spec.name, error, start))
                 record_audit(store, audit)
-                raise
+                raise LoadFailed(f"raw load stopped at {spec.name}: {error}", audit) from error
         quarantine(store, parsed)
         store.replace(load_summary(parsed), "bronze", "load_summary")
     record_audit(store, audit)

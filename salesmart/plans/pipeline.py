@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.text import text_length
-from salesmart.plans.audit import AuditRow, audit_frame, record_audit
+from salesmart.plans.audit import AuditRow, LoadFailed, audit_frame, record_audit
 from salesmart.plans.bronze import run_bronze_load
 from salesmart.plans.gold import Star
 from salesmart.plans.silver import SILVER_BUILDERS, StoredSilver
@@ -27,16 +27,6 @@ from salesmart.sources.store import StoredTables, TableStore
 GOLD_VIEWS = ("dim_customers", "dim_products", "fact_sales")
 
 
-class LoadFailed(RuntimeError):
-    """A table of a layer load failed; earlier tables keep their new rows.
-
-    ``audit`` holds the audit rows of the failed run, up to the failing table."""
-
-    def __init__(self, message: str, audit: list[AuditRow]):
-        super().__init__(message)
-        self.audit = audit
-
-
 def clean_text_limits(table_name: str, columns: list[str]) -> dict[str, int]:
     """Text limits of a clean table's columns (the raw layout's clean limits; 50 otherwise)."""
     spec = RAW_BY_NAME[table_name]
@@ -173,20 +163,16 @@ def run_warehouse_refresh(spark: SparkSession, lines: DataFrame, store: TableSto
     Each stage replaces whole tables, so a rerun (or a run restarted after a
     stop) ends in the same state as one uninterrupted run."""
     audit: list[AuditRow] = []
-    _, bronze_audit = run_bronze_load(spark, lines, store)
-    audit += bronze_audit
-    silver_audit: list[AuditRow] = []
     try:
-        silver_audit = run_silver_load(StoredTables(store, "bronze"), store, as_of)
+        audit += run_bronze_load(spark, lines, store)[1]
+        audit += run_silver_load(StoredTables(store, "bronze"), store, as_of)
     except LoadFailed as failure:
-        done = {a.table_name for a in failure.audit}
-        skipped = [AuditRow.failed("silver", t.name, failure, time.monotonic())
-                   for t in RAW_TABLES if t.name not in done]
-        skipped += [AuditRow.failed("gold", v, failure, time.monotonic()) for v in GOLD_VIEWS]
-        record_audit(store, skipped)
-        return audit + failure.audit + skipped
-    audit += silver_audit
-    publish(stored_star(store, as_of))
+        audit += failure.audit
+        return audit + _skipped(store, audit, failure)
+    try:
+        publish(stored_star(store, as_of))
+    except Exception as error:
+        return audit + _skipped(store, audit, error)
     gold: list[AuditRow] = []
     for name in GOLD_VIEWS:
         start = time.monotonic()
@@ -198,6 +184,15 @@ def run_warehouse_refresh(spark: SparkSession, lines: DataFrame, store: TableSto
     return audit + gold
 
 
+def _skipped(store: TableStore, audit: list[AuditRow], error: Exception) -> list[AuditRow]:
+    """Failed rows, also logged, for the tables and views that a stopped run did not attempt."""
+    tables = [(layer, t.name) for layer in ("bronze", "silver") for t in RAW_TABLES] + [("gold", v) for v in GOLD_VIEWS]
+    attempted = {(a.layer, a.table_name) for a in audit}
+    rows = [AuditRow.failed(*table, error, time.monotonic()) for table in tables if table not in attempted]
+    record_audit(store, rows)
+    return rows
+
+
 def warehouse_refresh(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Run the whole warehouse from the landing log; one audit row per table."""
     audit = run_warehouse_refresh(spark, RawTables(spark, folder).feed_lines, TableStore(spark), as_of)

@@ -83,6 +83,10 @@ class TableStore:
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        elif self.spark.catalog.tableExists(qualified) and self.spark.table(qualified).schema != self.spark.read.parquet(location).schema:
+            # A new layout: the catalog would go on with the old columns.
+            self.spark.sql(f"DROP TABLE {qualified}")
+            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
         elif self.spark.catalog.tableExists(qualified):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {qualified}")
@@ -119,6 +123,9 @@ class TableStore:
         when the catalog does not point at this store's current slot."""
         qualified = f"{layer}.{name}"
         location = self.current_slot(layer, name)
+        log = f"{self.folder(layer, name)}/log"
+        if location is None and success_time(self.spark, log) is not None:
+            return self.spark.read.parquet(log)
         if location is None:
             raise FileNotFoundError(f"no stored table {qualified} under {self.root}")
         registered = self._registered_location(qualified)

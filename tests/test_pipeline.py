@@ -164,3 +164,24 @@ def test_load_audit_returns_the_failed_row(spark, scratch_dir):
     bad = copy_raw(spark, f"{scratch_dir}/bad", {"erp_loc_a101": locations.unionByName(long_country)})
     audit = pipeline.load_audit(spark, bad).collect()
     assert [a.status for a in audit] == ["succeeded"] * 4 + ["failed"] and "erp_loc_a101.cntry exceeds" in audit[-1].error_message
+
+
+def test_warehouse_refresh_records_a_raw_layer_failure(spark, scratch_dir, monkeypatch):
+    from salesmart.plans import bronze
+    store = TableStore(spark, f"{scratch_dir}/wh")
+
+    def broken(parsed, with_source=False):
+        raise RuntimeError("disk full\nsecond line")  # made up
+
+    monkeypatch.setattr(bronze, "accepted_rows", broken)
+    audit = run_warehouse_refresh(spark, landing_frame(spark, sales_log(dt.datetime(2024, 1, 3))), store, AS_OF)
+    assert len(audit) == 15 and {a.status for a in audit} == {"failed"}
+    assert audit[0].error_message == "disk full\nsecond line"
+    assert TableStore(spark, f"{scratch_dir}/wh").read("audit", "load_log").count() == 15
+
+
+def test_a_new_column_is_read_after_a_replacement(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/wh")
+    store.replace(spark.range(3), "silver", "layout_test")
+    store.replace(spark.range(4).selectExpr("id", "id * 2 AS twice"), "silver", "layout_test")
+    assert store.read("silver", "layout_test").agg({"twice": "sum"}).first()[0] == 12
