@@ -3,9 +3,8 @@
 A token's probability is that of its class, given the tokens before it, times its own
 within the class. The class comes from a softmax over hashed features: the last token,
 the last two together, and tokens further back with others skipped. Their weights are
-trained in rounds: each task makes gradient updates on its share of a sample, starting
-from the same weights, and the results are averaged. Counts of tokens cover the whole
-corpus. Frequent tokens have classes of similar contexts; all others, and tokens never
+trained in rounds over all texts: each task makes gradient updates on its share of them,
+starting from the same weights, and the results are averaged. Frequent tokens have classes of similar contexts; all others, and tokens never
 seen, form the last class, in which counts alone decide.
 """
 
@@ -24,19 +23,25 @@ from salesmart.llm.texts import fold_of, read_documents, slices, texts_of
 from salesmart.settings import checkpoint_dir
 
 # Frequent tokens that are known to every task; counts of the others are joined.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 18
 
 # Classes; the last one holds all tokens that are not frequent.
 CLASSES = 24
 
 # Hashed features, and how far back a feature's tokens stand.
-FEATURES, REACH = 1 << 15, 4
+FEATURES, REACH = 1 << 16, 4
 
-# Documents of the sample that trains the weights (about), rounds over it, and tokens in one update.
-SAMPLE, ROUNDS, UPDATE = 12_000, 3, 4096
+# Rounds over the training texts, and tokens in one update.
+ROUNDS, UPDATE = 3, 4096
 
-# Tasks that share the sample, and numbers that describe a token's contexts when classes are formed.
-TASKS, CONTEXT_NUMBERS = 6, 12
+# Tokens that one task trains on (about), and the least number of tasks.
+SHARE, TASKS = 8_000_000, 6
+
+# Numbers that describe a token's contexts when classes are formed, and how far from the token these reach.
+CONTEXT_NUMBERS, NEAR = 16, 3
+
+# Numbers in one row when results of tasks are added up.
+PIECE = 1 << 13
 
 # Different tokens that a task counts before it passes them on.
 COUNTED = 500_000
@@ -86,30 +91,84 @@ def features_of(ids: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
 
 
 def class_chances(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
-    total = weights[rows[0]]
+    total = weights.take(rows[0], axis=0)
     for row in rows[1:]:
-        total += weights[row]
+        total += weights.take(row, axis=0)
     total -= total.max(axis=1, keepdims=True)
     np.exp(total, out=total)
-    total /= total.sum(axis=1, keepdims=True)
+    total /= (total @ np.ones(total.shape[1], dtype=total.dtype))[:, None]
     return total
 
 
-def update_weights(weights: np.ndarray, ids: np.ndarray, place: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """One round of gradient updates over the tokens, with steps that shrink for weights often changed."""
-    weights, changed = weights.copy(), np.full(weights.shape, 1.0, dtype=np.float32)
+def sums_by_row(slope: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of ``row``, and for each the sum of its lines of ``slope``."""
+    order = np.argsort(row.astype(np.uint16 if FEATURES <= 1 << 16 else np.int64), kind="stable")
+    ordered = row[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    count = np.diff(np.append(first, len(row)))
+    sums = slope.take(order[first], axis=0)
+    # Most values stand a few times: their second lines are added at once, then their third ones, and so on.
+    more, done = np.flatnonzero(count > 1), 1
+    while len(more) > 40:
+        sums[more] += slope.take(order[first[more] + done], axis=0)
+        done += 1
+        more = more[count[more] > done]
+    for i in more.tolist():
+        sums[i] += slope.take(order[first[i] + done:first[i] + count[i]], axis=0).sum(axis=0)
+    return ordered[first], sums
+
+
+def update_weights(weights: np.ndarray, changed: np.ndarray, ids: np.ndarray, place: np.ndarray, classes: np.ndarray) -> None:
+    """Gradient updates of ``weights`` over the tokens, with steps that shrink for weights often ``changed``."""
     for start in range(0, len(ids), UPDATE):
         low = max(0, start - REACH)
         rows = [r[start - low:] for r in features_of(ids[low:start + UPDATE], place[low:start + UPDATE])]
         slope = class_chances(weights, rows)
         slope[np.arange(len(slope)), classes[ids[start:start + UPDATE]]] -= 1
         for row in rows:
-            order = np.argsort(row, kind="stable")
-            used, first = np.unique(row[order], return_index=True)
-            step = np.add.reduceat(slope[order], first, axis=0)
-            changed[used] += step * step
-            weights[used] -= 0.3 * step / np.sqrt(changed[used])
-    return weights
+            used, step = sums_by_row(slope, row)
+            squares = changed.take(used, axis=0) + step * step
+            changed[used] = squares
+            weights[used] = weights.take(used, axis=0) - 0.3 * step / np.sqrt(squares)
+
+
+def add_contexts(contexts: np.ndarray, drawn: np.ndarray, ids: np.ndarray, place: np.ndarray) -> None:
+    """Add to each token's line of ``contexts`` the ``drawn`` numbers of the tokens near it in the same text."""
+    near = np.zeros((len(ids), drawn.shape[1]), dtype=np.float32)
+    for start in range(0, len(ids), UPDATE):
+        low, stop = max(0, start - NEAR), min(len(ids), start + UPDATE)
+        values, places = drawn.take(ids[low:stop], axis=0, mode="wrap"), place[low:stop]
+        for i in range(1, min(NEAR, len(values) - 1) + 1):
+            # Pairs whose later token stands in this part; the earlier one may stand in the part before.
+            together = (places[i:] >= i) & (np.arange(low + i, stop) >= start)
+            near[low + i:stop] += values[:-i] * together[:, None]
+            near[low:stop - i] += values[i:] * together[:, None]
+    lines = ids % len(contexts)
+    for number in range(drawn.shape[1]):
+        contexts[:, number] += np.bincount(lines, near[:, number], len(contexts))
+
+
+def pieces_of(values: np.ndarray) -> pa.RecordBatch:
+    flat = values.astype(np.float32, copy=False).ravel()
+    begins = range(0, len(flat), PIECE)
+    return pa.RecordBatch.from_arrays([pa.array(begins, pa.int64()), pa.array([flat[i:i + PIECE].tobytes() for i in begins], pa.binary())],
+                                      names=["begin", "numbers"])
+
+
+def sum_of_pieces(pieces: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The sum of what tasks passed on by pieces_of(). Tasks add up the pieces, so the driver gets one sum, however many there are."""
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for begin, numbers in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[begin] = sums.get(begin, 0) + np.frombuffer(numbers, dtype=np.float32).astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([v.astype(np.float32).tobytes() for v in sums.values()], pa.binary())],
+                                         names=["begin", "numbers"])
+
+    total = np.zeros(shape[0] * shape[1], dtype=np.float32)
+    for row in pieces.repartition("begin").mapInArrow(add, "begin long, numbers binary").collect():
+        total[row.begin:row.begin + PIECE] += np.frombuffer(row.numbers, dtype=np.float32)
+    return total.reshape(shape)
 
 
 def form_classes(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -181,7 +240,7 @@ def least_frequent_count(counts: DataFrame) -> int:
 
 
 def train(docs: DataFrame, counts: DataFrame, least: int) -> LanguageModel:
-    """Form classes and train the weights on a sample of ``docs``, given the token counts of all of them.
+    """Form classes and train the weights on all ``docs``, given their token counts.
 
     Tokens that stand at least ``least`` times are frequent.
     """
@@ -194,50 +253,44 @@ def train(docs: DataFrame, counts: DataFrame, least: int) -> LanguageModel:
     if not frequent:
         return model
     shared = spark.sparkContext.broadcast(model)
-    size = docs.count()
-    chosen = docs.where(F.pmod(F.xxhash64(F.lit(5), "text"), F.lit(1 << 30)) < int((1 << 30) * min(1, SAMPLE / size)))
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            _, ids, place, _ = shared.value.ids(texts_of(batch))
-            yield pa.RecordBatch.from_arrays([pa.array([ids.astype("<i4").tobytes()], pa.binary()), pa.array([place.astype("<i4").tobytes()], pa.binary())],
-                                             names=["ids", "places"])
+            _, ids, _, begins = shared.value.ids(texts_of(batch))
+            yield pa.RecordBatch.from_arrays([pa.array([ids.astype("<i4").tobytes()], pa.binary()), pa.array([begins.astype("<i4").tobytes()], pa.binary())],
+                                             names=["ids", "begins"])
 
-    sample = chosen.select("text").mapInArrow(number, "ids binary, places binary").repartition(TASKS).checkpoint()
+    numbered = docs.select("text").mapInArrow(number, "ids binary, begins binary").repartition(max(TASKS, -(-total // SHARE))).checkpoint()
 
-    def read(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-        parts = [(np.frombuffer(i, "<i4"), np.frombuffer(p, "<i4")) for b in batches for i, p in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
-        return tuple(np.concatenate([*p, np.zeros(0, "<i4")]).astype(np.int64) for p in (zip(*parts) if parts else ((), ())))
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, begins = (np.frombuffer(column[i].as_py(), "<i4").astype(np.int64) for column in batch.columns)
+                yield ids, np.arange(len(ids)) - np.repeat(begins, np.diff(np.append(begins, len(ids))))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, place = read(batches)
-        drawn = np.random.default_rng(1).standard_normal((len(frequent) + 1, CONTEXT_NUMBERS)).astype(np.float32)
-        contexts = np.zeros((len(frequent) + 1, CONTEXT_NUMBERS), dtype=np.float32)
-        for i in (1, 2, 3):
-            near = place[i:] >= i
-            for a, b in ((ids[:-i][near], ids[i:][near]), (ids[i:][near], ids[:-i][near])):
-                for number in range(CONTEXT_NUMBERS):
-                    contexts[:, number] += np.bincount(a % len(contexts), drawn[b, number], len(contexts))
-        yield pa.RecordBatch.from_arrays([pa.array([contexts[:-1].tobytes()], pa.binary())], names=["numbers"])
-
-    contexts = np.zeros((len(frequent), CONTEXT_NUMBERS), dtype=np.float32)
-    for row in sample.mapInArrow(describe, "numbers binary").collect():  # one row from each of a few tasks
-        contexts += np.frombuffer(row.numbers, dtype=np.float32).reshape(contexts.shape)
-    model.classes = form_classes(contexts, model.counts)
+        drawn = np.random.default_rng(1).standard_normal((len(frequent) + 1, CONTEXT_NUMBERS), dtype=np.float32)
+        contexts = np.zeros_like(drawn)
+        for ids, place in read(batches):
+            add_contexts(contexts, drawn, ids, place)
+        yield pieces_of(contexts[:-1])
+
+    pieces = "begin long, numbers binary"
+    model.classes = form_classes(sum_of_pieces(numbered.mapInArrow(describe, pieces), (len(frequent), CONTEXT_NUMBERS)), model.counts)
 
     for _ in range(ROUNDS):
         state = spark.sparkContext.broadcast((model.weights, model.classes))
 
         def improve(batches: Iterable[pa.RecordBatch], state=state) -> Iterator[pa.RecordBatch]:
-            ids, place = read(batches)
-            weights = update_weights(state.value[0], ids, place, state.value[1])
-            yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([len(ids)], pa.int64())], names=["weights", "tokens"])
-
-        mixed, seen = np.zeros(model.weights.shape), 0
-        for row in sample.mapInArrow(improve, "weights binary, tokens long").collect():
-            mixed += np.frombuffer(row.weights, dtype=np.float32).reshape(mixed.shape) * float(row.tokens)
-            seen += row.tokens
-        model.weights = (mixed / max(1, seen)).astype(np.float32)
+            weights, seen = state.value[0].copy(), 0
+            changed = np.ones_like(weights)
+            for ids, place in read(batches):
+                update_weights(weights, changed, ids, place, state.value[1])
+                seen += len(ids)
+            if seen:
+                yield pieces_of(weights * (seen / total))
+
+        model.weights = sum_of_pieces(numbered.mapInArrow(improve, pieces), model.weights.shape)
     return model
 
 

@@ -45,6 +45,16 @@ def test_chances_of_all_classes_sum_to_one():
     assert np.array_equal(rows[0][40:42], language_model.features_of(ids[40:], np.arange(160) % 40)[0][:2])  # no look into the text before
 
 
+def test_every_training_text_shapes_the_weights(spark):
+    texts = [f"w{i} w{i}" for i in range(20_000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    counts = language_model.count_tokens(docs)
+    model = language_model.train(docs, counts, language_model.least_frequent_count(counts))
+    _, ids, place, _ = model.ids(texts)
+    rows = np.unique(np.concatenate(language_model.features_of(ids, place)))
+    assert model.weights[rows].any(axis=1).all()
+
+
 def test_held_out_texts_are_likelier_than_by_counts_alone(spark):
     folder = data_dir("sf0.01")
     scores = language_model.document_scores(spark, folder).where("held_out").collect()
