@@ -43,8 +43,7 @@ SOUNDS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджз
 PATTERNS = re.compile(r"""
     (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
   | (?P<access_key>\b(?:AKIA|ASIA)[0-9A-Z]{16}\b)
-  | (?P<secret>(?<=[=:"'\s])(?<![\w])(?:(?<=password=)|(?<=passwd=)|(?<=pwd=)|(?<=secret=)|(?<=token=)|(?<=api_key=)
-        |(?<=password:[ ])|(?<=token:[ ])|(?<=token[ ]=[ ]")|(?<=secret[ ]=[ ]")|(?<=password[ ]=[ ]")|(?<=api_key[ ]=[ ]"))[^\s"']{6,})
+  | (?i:password|passwd|pwd|secret|token|api[_-]?key)["']?[ \t]*[=:][ \t]*["']?(?P<secret>[^\s"']{6,})
   | (?P<address>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d))
   | (?P<account>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){3,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
   | (?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
@@ -118,7 +117,10 @@ class Surrogates:
         if kind == "access_key":
             return text[:4] + self.signs(text[4:], (CAPITALS_AND_DIGITS,), kind)
         if kind == "secret":
-            return self.signs(text, (HEX,) if re.fullmatch(r"[0-9a-f]+", text) else (DIGITS, *LETTERS), kind)
+            if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text):
+                new = self.signs(text.lower(), (HEX,), kind)
+                return new if text == text.lower() else new.upper()
+            return self.signs(text, (DIGITS, *LETTERS), kind)
         if kind == "address":
             number = 0
             for part in text.split("."):
@@ -151,7 +153,7 @@ class Surrogates:
             for match in PATTERNS.finditer(text):
                 kind = match.lastgroup
                 if kind != "address" or all(int(part) < 256 for part in match[0].split(".")):
-                    found.append((match.start(), match.end(), kind, self.replace(kind, match[0])))
+                    found.append((*match.span(kind), kind, self.replace(kind, match[kind])))
         names = self._names(text)
         if names:
             for match in re.finditer(r"\b(?:" + "|".join(map(re.escape, sorted(names, key=len, reverse=True))) + r")\b", text):
