@@ -4,7 +4,7 @@ Each detail is turned into a number among all details of its format, and a secre
 moves that number to another place. The move is one to one and has no fixed point, so
 two persons never share a surrogate, nobody keeps their own, and a detail gets the same
 surrogate in every document, without a table of what was replaced. Given names move
-from one list to another with the same script and gender.
+between two lists with the same script and gender.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.texts import read_documents, slices, texts_of
 
-# Given names that are recognised, and those that replace them, by script and gender. No name is in two lists.
+# Given names by script and gender: those of one list replace those of the other, which has as many. No name is in two lists.
 GIVEN_NAMES = {
     ("latin", "female"): ("Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Maria Anna Laura Julia Sophie Marie "
                           "Carmen Lucia Ursula Claire", "Alice Beatrice Celia Dorothy Edith Frances Gloria Harriet Irene Josephine Katrina "
@@ -50,7 +50,11 @@ PATTERNS = re.compile(r"""
   | (?P<card>(?<![\w.+-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-]))
   | (?P<phone>(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])|(?<![\w.+-])\+\d{8,15}(?!\w))
 """, re.X)
-NAME = re.compile(r"(?:\b(" + "|".join(TITLES) + r")\b\.?\ )?\b([A-ZÀ-ÞА-Я][a-zß-ÿа-я'-]+)(?:\ ([A-ZÀ-ÞА-Я][a-zß-ÿа-я'-]+))?")
+# A title or a given name, and the one or two capitalised words after it. These are only looked at, so that one of them can begin the next match.
+CAPITALISED = rf"(?!(?:{'|'.join(TITLES)})\b)([A-ZÀ-ÞА-Я][a-zß-ÿа-я'-]+)"
+NAME = re.compile(rf"(?=[A-ZÀ-ÞА-Я])\b(?:(?P<title>{'|'.join(TITLES)})\b\.?|"
+                  rf"(?P<given>{'|'.join(n for lists in GIVEN_NAMES.values() for names in lists for n in names.split())})\b)"
+                  rf"(?=\ {CAPITALISED}(?:\ {CAPITALISED})?)")
 
 
 @dataclass
@@ -141,9 +145,10 @@ class Surrogates:
         return self.digits(text, 0, kind)
 
     def given_name(self, name: str) -> str | None:
-        for (script, gender), (known, others) in GIVEN_NAMES.items():
-            if name in known.split():
-                return others.split()[self.move(known.split().index(name), len(known.split()), f"{script} {gender}")]
+        for (script, gender), (first, second) in GIVEN_NAMES.items():
+            for known, others in ((first.split(), second.split()), (second.split(), first.split())):
+                if name in known:
+                    return others[self.move(known.index(name), len(known), f"{script} {gender}")]
         return None
 
     def of_text(self, text: str) -> tuple[str, list[dict]]:
@@ -171,11 +176,8 @@ class Surrogates:
         """Names of persons in a text: after a title, or a known given name with a family name. Later mentions count too."""
         names: dict[str, str] = {}
         for match in NAME.finditer(text):
-            title, first, last = match.groups()
-            given = self.given_name(first)
-            if not title and not (given and last):
-                continue
-            for part in (first, last):
+            title, given, first, last = match.groups()
+            for part in (first, last) if title else (given, first):
                 if part:
                     names[part] = self.given_name(part) or self.signs(part, SOUNDS, "name")
         return names
