@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from salesmart.llm.texts import WORD_BREAKS, read_documents, slices, texts_of
 from salesmart.settings import checkpoint_dir
 
-# Different texts of one host that may share a line; in more, the line is furniture.
-MOST_TEXTS = 20
+# Share of a host's different texts that may have a line in common, and how many may in any case; in more, the line is furniture.
+MOST_SHARE, MOST_TEXTS = 0.05, 20
 
 # Share of a document's words that must be left without such lines.
 LEAST_LEFT = 0.3
@@ -75,8 +75,8 @@ MEASURES = pa.schema([("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_s
 def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """Counts of each document and whether it is kept: one row for each row of ``docs``.
 
-    ``n_furniture_words`` counts the words in lines that more than MOST_TEXTS different
-    texts of its host have; copies of a text count once. A missing text counts as empty
+    ``n_furniture_words`` counts the words in lines that more than MOST_TEXTS and more
+    than MOST_SHARE of the different texts of its host have; copies of a text count once. A missing text counts as empty
     and fails, and documents without a host form a host of their own. Repeated rows and
     missing keys come back as they are; other columns are left out.
     """
@@ -95,8 +95,10 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
     # Written once: the numbers of the rows must stay the same wherever the table is read below.
     measured = (rows.mapInArrow(run, schema).withColumn("host", F.coalesce("host", F.lit("")))
                 .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    texts = measured.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("texts"))
     furniture = (measured.select("host", "text_hash", F.explode("lines").alias("line")).distinct()
-                 .groupBy("host", "line").count().where(F.col("count") > MOST_TEXTS).select("host", "line"))
+                 .groupBy("host", "line").count().where(F.col("count") > MOST_TEXTS)
+                 .join(texts, "host").where(F.col("count") > MOST_SHARE * F.col("texts")).select("host", "line"))
     found = (measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("at"))
              .select("row", "host", F.col("at.lines").alias("line"), F.col("at.line_words").alias("words"))
              .join(furniture, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_furniture_words")))

@@ -43,3 +43,16 @@ def test_furniture_lines_and_odd_rows(spark):
     assert {r.doc_id for r in got if r.base_failed} == {90, 91}
     assert {r.n_furniture_words for r in got if r.doc_id == 0} == {10}
     assert line_frequency.judge_documents(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_a_host_of_ten_times_the_size_gets_the_same_verdicts(spark):
+    menu, notice = "home news about contact imprint search", "the library is closed on public holidays this year"
+
+    def verdicts(times: int) -> set[tuple]:
+        # Of 500 texts, 100 have the menu and 10 the notice; all of them have few other words.
+        rows = [(i, f"{menu if i < 100 else notice if i < 110 else own_words(i)}\nwith{i}x{t} some words", "a", None)
+                for i in range(500) for t in range(times)]
+        return {(r.doc_id, r.kept, r.n_furniture_words) for r in line_frequency.judge_documents(spark.createDataFrame(rows, COLUMNS)).collect()}
+
+    once = verdicts(1)
+    assert {i for i, _, words in once if words} == set(range(100)) and verdicts(10) == once
