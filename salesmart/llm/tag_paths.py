@@ -6,8 +6,9 @@ of menus and notices don't. For each path, the mean text length and the mean num
 punctuation marks of its blocks are taken, smoothed over neighbouring blocks and fused
 into one weight. Paths above a share of the highest weight are content, and the element
 that holds nearly all of their text is the article. It also gives the short blocks
-between, such as headings. Elements that say themselves that they are something else,
-such as nav or a cookie notice, are left out before.
+between, such as headings. Elements that are something else by their tag or role, such
+as nav, are left out before. A class name or id that sounds like it, such as a cookie
+notice, only lowers the weight of the path.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 FURNITURE = frozenset("nav aside form footer menu dialog button fieldset".split())
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 
-# Parts of class names and ids that say the same.
+# Parts of class names and ids that hint at the same.
 FURNITURE_NAMES = frozenset("""ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments
     consent cookie cookies copyright disqus disclaimer footer gdpr login masthead menu modal nav navbar navigation newsletter notice
     notices notification pagination popup promo promotion recommended related replies reply respond share sharing sidebar signup skip
@@ -61,6 +62,9 @@ HEADINGS = (("h1",), ("h2",), ("h3",))
 # Share of the highest weight from which a path is content, and share of that text that the article must hold.
 CONTENT, HELD = 0.2, 0.8
 
+# What is left of a path's weight for each element in it whose name hints at furniture.
+HINTED = 0.1
+
 # Weights of a block and its neighbours on either side when paths are smoothed.
 SMOOTHING = np.array([0.1, 0.2, 0.4, 0.2, 0.1])
 
@@ -71,6 +75,7 @@ class Block:
 
     above: tuple[int, ...]
     path: tuple[str, ...]
+    hinted: tuple[int, ...] = ()  # those whose names hint at furniture
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -87,15 +92,20 @@ def _is_furniture(name: str, attributes: str, inside_article: bool) -> bool:
             return True
         if key == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return True
-        if key in ("class", "id") and any(part.lower() in FURNITURE_NAMES for part in NAME_PART.findall(value)):
-            return True
     return False
 
 
+def _hints_at_furniture(name: str, attributes: str) -> bool:
+    return name not in ("body", "html", "article", "main") and any(
+        part.lower() in FURNITURE_NAMES for key, *values in ATTRIBUTE.findall(attributes) if key.lower() in ("class", "id")
+        for part in NAME_PART.findall("".join(values)))
+
+
 def blocks_of(page: str) -> list[Block]:
     """The page's text blocks in order, without those of furniture."""
     blocks: list[Block] = []
     stack: list[tuple[str, int, bool]] = []  # name, number and whether it is furniture, of open block elements
+    hinted: set[int] = set()
     current: Block | None = None
     position = number = 0
     linked = False
@@ -105,7 +115,7 @@ def blocks_of(page: str) -> list[Block]:
         if not text or stack and stack[-1][2]:
             return
         if current is None:
-            current = Block(tuple(n for _, n, _ in stack), tuple(name for name, _, _ in stack))
+            current = Block(tuple(n for _, n, _ in stack), tuple(name for name, _, _ in stack), tuple(n for _, n, _ in stack if n in hinted))
             blocks.append(current)
         current.parts.append(text)
         current.linked += linked * len(text)
@@ -145,6 +155,8 @@ def blocks_of(page: str) -> list[Block]:
         number += 1
         other = bool(stack and stack[-1][2]) or _is_furniture(name, tag[3] or tag[6] or "", "article" in names or "main" in names)
         stack.append((name, number, other))
+        if _hints_at_furniture(name, tag[3] or tag[6] or ""):
+            hinted.add(number)
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
     return [b for b in blocks if b.text]
@@ -158,15 +170,15 @@ def main_text(page: str) -> str:
     sizes = np.array([len(b.text) for b in blocks], dtype=float)
     own = np.array([max(0.0, 1 - b.linked / max(1, sum(map(len, b.parts)))) for b in blocks])
     marks = np.array([len(PUNCTUATION.findall(b.text)) for b in blocks], dtype=float)
-    numbers: dict[tuple[str, ...], int] = {}
-    path = np.array([numbers.setdefault(b.path, len(numbers)) for b in blocks])
+    numbers: dict[tuple[tuple[str, ...], int], int] = {}
+    path = np.array([numbers.setdefault((b.path, len(b.hinted)), len(numbers)) for b in blocks])
     count = np.bincount(path)
     fused = np.ones(len(blocks))
     for feature in (sizes * own, marks * own):
         ratio = (np.bincount(path, feature) / count)[path]
         padded = np.pad(ratio, 2, mode="edge")
         fused *= 1 + np.convolve(padded, SMOOTHING, mode="valid")
-    weight = (np.bincount(path, np.sqrt(fused) * own) / count)[path]
+    weight = (np.bincount(path, np.sqrt(fused) * own) / count)[path] * HINTED ** np.array([len(b.hinted) for b in blocks])
     content = weight >= CONTENT * weight.max()
     held: dict[tuple[int, str], float] = {(0, "body"): 0}
     for block, size, chosen in zip(blocks, sizes, content):
@@ -179,9 +191,10 @@ def main_text(page: str) -> str:
     if named:  # all of it is the article, the title above the element with the text too
         return " ".join(b.text for b in blocks if named[-1] in b.above)
     whole_page = name == "body"
+    around = {n for b, chosen in zip(blocks, content) if chosen for n in b.hinted}  # elements that hold content in spite of their names
     return " ".join(b.text for b, chosen, unlinked in zip(blocks, content, own)
                     if (whole_page or number in b.above) and (chosen or unlinked > 0.5 and not whole_page)
-                    or b.path[-1:] in HEADINGS[:3 if whole_page else 1])
+                    or b.path[-1:] in HEADINGS[:3 if whole_page else 1] and around.issuperset(set(b.hinted) - {b.above[-1]}))
 
 
 def extract_texts(pages: DataFrame, key: str = "page_id", markup: str = "html") -> DataFrame:

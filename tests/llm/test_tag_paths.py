@@ -20,6 +20,10 @@ PAGES = {
         <div class="user-comments"><p>{FIRST} I do not like it at all, really; who pays for that, please?</p></div></body></html>""",
     "unnamed boxes": f"""<html><body><div><a href=1>Home</a> <a href=2>News</a> <a href=3>Sport</a></div><div>{BODY}</div>
         <div><ul><li><a href=4>Older</a></li><li><a href=5>Newer</a></li></ul></div></body></html>""",
+    "article in a box with a sidebar": f"""<html><body><div class="content has-sidebar"><div>{BODY}</div>
+        <div class="sidebar"><p>Read this, too.</p></div></div></body></html>""",
+    "parts with such names": f"""<html><body><div class="menu">Home, News.</div><div><h1 id="market-share">Bridge to be repaired</h1><p>{FIRST}</p>
+        <section id="related-work"><p>So be it.</p><p>{SECOND}</p></section></div></body></html>""",
     "unclosed": f"<body><nav><a href=x>Home</a></nav><article><h1>Bridge to be repaired</h1><p><b>{FIRST}<br><p>So be it.<p>{SECOND}</article><footer>x",
     "cut off": f"<body><article>{BODY}</article><footer>Town</footer><div class='ad",
 }
