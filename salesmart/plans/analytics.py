@@ -154,9 +154,8 @@ def sales_before_product_start(spark: SparkSession, folder: str, as_of: _dt.date
 
 # --- trends --------------------------------------------------------------------
 
-def monthly_sales_trend(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """Monthly totals, customers, running total and change from the previous month."""
-    fact = Star.from_folder(spark, folder, as_of).fact_sales
+def build_monthly_sales_trend(star: Star) -> DataFrame:
+    fact = star.fact_sales
     monthly = (fact.filter(F.col("order_date").isNotNull())
                .groupBy(month_start("order_date").alias("month"))
                .agg(_sum_or_zero("sales_amount").alias("sales_amount"),
@@ -171,6 +170,11 @@ def monthly_sales_trend(spark: SparkSession, folder: str, as_of: _dt.datetime =
                           (F.col("sales_amount") - prev).alias("change_from_previous"))
 
 
+def monthly_sales_trend(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Monthly totals, customers, running total and change from the previous month."""
+    return build_monthly_sales_trend(Star.from_folder(spark, folder, as_of))
+
+
 def build_shipping_lead_times(sales: DataFrame) -> DataFrame:
     dated = sales.filter(F.col("sls_order_dt").isNotNull())
     ship_days = F.datediff("sls_ship_dt", "sls_order_dt")

@@ -9,16 +9,17 @@ audit row per table. A failing file does not stop the load.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans.audit import AuditRow, LoadFailed, record_audit
-from salesmart.schemas import CRM_SALES_DETAILS, RAW_TABLES
+from salesmart.schemas import CRM_SALES_DETAILS, RAW_TABLES, TableSpec
 from salesmart.sources.feeds import (
     MAX_REJECTS,
-    ParsedFeed,
+    ParsedFeeds,
     accepted_rows,
     feed_lines_of,
     parse_all_feeds,
@@ -33,37 +34,32 @@ class FeedRejected(RuntimeError):
     """A landed file has more rejected lines than allowed."""
 
 
-def load_summary(parsed: dict[str, ParsedFeed]) -> DataFrame:
-    """Files, failed files, loaded rows and rejected rows per raw table."""
-    parts = []
-    for name, feed in parsed.items():
-        f = feed.files
-        parts.append(f.agg(
-            F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).cast("int").alias("files"),
-            F.count(F.when(F.col("failed"), 1)).cast("int").alias("failed_files"),
-            F.coalesce(F.sum(F.when(~F.col("failed"), F.col("data_lines") - F.col("rejected"))),
-                       F.lit(0)).cast("bigint").alias("rows_loaded"),
-            F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rows_rejected")))
-    return reduce(DataFrame.unionByName, parts)
+def load_summary(parsed: ParsedFeeds) -> DataFrame:
+    """Files, failed files, data lines, loaded rows and rejected rows per raw table, from one pass over the files' results."""
+    spark = parsed.files.sparkSession
+    tables = spark.createDataFrame([(spec.feed, spec.name) for spec in RAW_TABLES], "feed string, table_name string")
+    loaded = F.sum(F.when(~F.col("failed"), F.col("data_lines") - F.col("rejected")))
+    counts = parsed.files.groupBy("feed").agg(
+        F.count("*").cast("int").alias("files"), F.count_if("failed").cast("int").alias("failed_files"),
+        loaded.alias("rows_loaded"), F.sum("rejected").alias("rows_rejected"), F.sum("data_lines").alias("data_lines"))
+    return tables.join(F.broadcast(counts), "feed", "left").drop("feed").na.fill(0)  # a row for each feed
 
 
-def all_rejects(parsed: dict[str, ParsedFeed]) -> DataFrame:
+def all_rejects(parsed: ParsedFeeds) -> DataFrame:
     return reduce(DataFrame.unionByName, [rejected_lines(p) for p in parsed.values()])
 
 
-def quarantine(store: TableStore, parsed: dict[str, ParsedFeed], raise_on_failed_file: bool = False) -> DataFrame:
+def quarantine(store: TableStore, parsed: ParsedFeeds, raise_on_failed_file: bool = False) -> DataFrame:
     """Store every rejected line (and the failed files) and return the stored rejects.
 
     With ``raise_on_failed_file`` the call raises after recording when any file
     exceeded the reject limit."""
     store.replace(all_rejects(parsed), "bronze", "rejected_lines")
-    failed = reduce(DataFrame.unionByName, [
-        p.files.filter("failed").select(F.lit(p.spec.name).alias("table_name"), "file_name", "data_lines", "rejected")
-        for p in parsed.values()])
+    tables = F.create_map(*[F.lit(x) for spec in RAW_TABLES for x in (spec.feed, spec.name)])
+    failed = parsed.files.where("failed").select(tables[F.col("feed")].alias("table_name"), "file_name", "data_lines", "rejected")
     result = store.replace(failed, "bronze", "failed_files")
     if raise_on_failed_file and result.rows > 0:
-        raise FeedRejected(f"{result.rows} landed files exceed {MAX_REJECTS} rejected lines")
+        raise FeedRejected(f"{result.rows} landed files exceed {parsed.max_rejects} rejected lines")
     return store.read("bronze", "rejected_lines")
 
 
@@ -71,23 +67,28 @@ def run_bronze_load(spark: SparkSession, lines: DataFrame, store: TableStore,
                     max_rejects: int = MAX_REJECTS) -> tuple[DataFrame, list[AuditRow]]:
     """Load all feeds of a landing log into the stored raw tables.
 
-    Returns the per-table load summary and the audit rows (also appended to the
-    stored audit log)."""
-    audit: list[AuditRow] = []
-    with parse_all_feeds(lines, max_rejects) as parsed:
-        for spec in RAW_TABLES:
-            start = time.monotonic()
-            try:
-                result = store.replace(accepted_rows(parsed[spec.name]), "bronze", spec.name)
-                audit.append(AuditRow.succeeded("bronze", spec.name, result.rows, start))
-            except Exception as error:
-                audit.append(AuditRow.failed("bronze", spec.name, error, start))
-                record_audit(store, audit)
-                raise LoadFailed(f"raw load stopped at {spec.name}: {error}", audit) from error
-        quarantine(store, parsed)
-        store.replace(load_summary(parsed), "bronze", "load_summary")
-    record_audit(store, audit)
-    return store.read("bronze", "load_summary"), audit
+    Every line is parsed once; then the tables are written side by side. A table that
+    fails keeps its earlier rows, and the load raises once the others are done. Returns
+    the per-table load summary and the audit rows (also appended to the stored audit log)."""
+
+    def load(spec: TableSpec) -> AuditRow:
+        start = time.monotonic()
+        try:
+            return AuditRow.succeeded("bronze", spec.name, store.replace(accepted_rows(parsed[spec.name]), "bronze", spec.name).rows, start)
+        except Exception as error:
+            return AuditRow.failed("bronze", spec.name, error, start)
+
+    spark.sql("CREATE SCHEMA IF NOT EXISTS bronze")
+    with parse_all_feeds(lines, max_rejects) as parsed, ThreadPoolExecutor(max_workers=8) as pool:
+        others = [pool.submit(quarantine, store, parsed), pool.submit(store.replace, load_summary(parsed), "bronze", "load_summary")]
+        audit = list(pool.map(load, RAW_TABLES))
+        record_audit(store, audit)
+        for table in audit:
+            if table.status == "failed":
+                raise LoadFailed(f"raw load failed at {table.table_name}: {table.error_message}", audit)
+        for done in others:
+            done.result()
+    return store.read("bronze", "load_summary").drop("data_lines"), audit
 
 
 # Query entry points: (spark, folder with the landing log) -> DataFrame.
@@ -118,8 +119,7 @@ def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
                        F.countDistinct("landed_at").alias("deliveries"),
                        F.min("landed_at").alias("first_landed"),
                        F.max("landed_at").alias("last_landed")))
-    parsed = parse_all_feeds(lines)
-    stats = reduce(DataFrame.unionByName, [p.files for p in parsed.values()])
+    stats = parse_all_feeds(lines).files.drop("feed")
     file_date = F.to_date(F.regexp_extract("file_name", r"_([0-9]{8})_[^_]*$", 1), "yyyyMMdd")
     # A file with only its header line has no parse statistics: zero lines.
     joined = deliveries.join(stats, "file_name", "left")

@@ -1,9 +1,8 @@
-"""Reports for planning (customer value, baskets, margins) and the stored star schema."""
+"""Reports for planning: customer value, baskets and margins."""
 
 from __future__ import annotations
 
 import datetime as _dt
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +11,8 @@ from salesmart.functions.text import match_key
 from salesmart.operators.ranking import rank_desc
 from salesmart.plans.gold import Star
 from salesmart.plans.silver import Silver
-from salesmart.settings import AS_OF, checkpoint_dir, warehouse_dir
+from salesmart.settings import AS_OF, checkpoint_dir
 from salesmart.sources.raw import RawTables
-from salesmart.sources.store import hadoop_path
-
-STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
@@ -77,45 +73,3 @@ def margin_at_order_date(spark: SparkSession, folder: str, as_of: _dt.datetime =
                  F.sum(F.when(known, F.col("revenue"))).alias("revenue"),
                  F.sum(F.when(known, F.col("quantity") * F.col("version.cost"))).alias("cost"))
             .withColumn("margin", F.col("revenue") - F.col("cost")))
-
-
-def store_star(star: Star, root: str) -> str:
-    """Write both dimensions and the fact of one run into a new folder, and mark it when all are complete.
-
-    Readers take the newest marked folder, so they find one run's tables or another's,
-    never a mixture, and a run that fails changes nothing for them."""
-    spark = star.dim_customers.sparkSession
-    target = f"{root}/star/{time.time_ns():020d}"
-    for name in STAR_TABLES:
-        getattr(star, name).write.parquet(f"{target}/{name}")
-    marker, files = hadoop_path(spark, f"{target}/_COMPLETE")
-    files.create(marker, False).close()
-    return target
-
-
-def open_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The tables of the newest complete star under ``root``, published under their names."""
-    folder, files = hadoop_path(spark, f"{root}/star")
-    runs = [run.getPath().toString() for run in files.listStatus(folder)] if files.exists(folder) else []
-    complete = [run for run in runs if files.exists(hadoop_path(spark, f"{run}/_COMPLETE")[0])]
-    if not complete:
-        raise FileNotFoundError(f"no complete star schema under {root}")
-    tables = {name: spark.read.parquet(f"{max(complete)}/{name}") for name in STAR_TABLES}
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    return tables
-
-
-def store_gold_star(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """Store the star schema as one set, read it back, and count its rows and those that are linked."""
-    root = warehouse_dir(spark)
-    store_star(Star.from_folder(spark, folder, as_of), root)
-    stored = open_star(spark, root)
-    fact = stored["fact_sales"]
-    counts = [fact.agg(F.lit("fact_sales").alias("table_name"), F.count(F.lit(1)).alias("row_count"),
-                       F.count_if(F.col("product_key").isNotNull() & F.col("customer_key").isNotNull()).alias("linked_rows"))]
-    for name, key in (("dim_customers", "customer_key"), ("dim_products", "product_key")):
-        used = fact.select(key).distinct().withColumn("_used", F.lit(1))
-        counts.append(stored[name].join(used, key, "left").agg(
-            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), F.count("_used").alias("linked_rows")))
-    return counts[0].union(counts[1]).union(counts[2])

@@ -26,6 +26,9 @@ from salesmart.sources.store import StoredTables, TableStore
 
 GOLD_VIEWS = ("dim_customers", "dim_products", "fact_sales")
 
+# Session setting that tells what the three names stand for.
+_STORED_STAR = "salesmart.names.of.stored.star"
+
 
 def clean_text_limits(table_name: str, columns: list[str]) -> dict[str, int]:
     """Text limits of a clean table's columns (the raw layout's clean limits; 50 otherwise)."""
@@ -75,21 +78,29 @@ def run_silver_load(raw, store: TableStore, as_of: _dt.datetime = AS_OF) -> list
 
 
 def republish(store: TableStore, as_of: _dt.datetime = AS_OF) -> None:
-    """Renew views that are published: they are snapshots of the tables they were built from."""
-    if any(store.spark.catalog.tableExists(v) for v in GOLD_VIEWS) and all(store.exists("silver", t) for t in SILVER_BUILDERS):
+    """Renew views that are published over clean tables: they are snapshots of the tables they were built from.
+
+    Names that stand for a stored star keep standing for it."""
+    if (store.spark.conf.get(_STORED_STAR, "false") == "false" and any(store.spark.catalog.tableExists(v) for v in GOLD_VIEWS)
+            and all(store.exists("silver", t) for t in SILVER_BUILDERS)):
         publish(stored_star(store, as_of))
 
 
+def publish_tables(tables: dict[str, DataFrame], stored: bool | None = None) -> dict[str, DataFrame]:
+    """Register tables under their names for SQL users. ``stored`` tells whether the star's names now stand for a stored star."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+        if stored is not None:
+            df.sparkSession.conf.set(_STORED_STAR, str(stored).lower())
+    return tables
+
+
 def publish(star: Star) -> dict[str, DataFrame]:
     """Register the star schema under its view names for SQL users.
 
     The views are built over the stored clean tables and must be published
     again after each load (the loads below do so)."""
-    views = {"dim_customers": star.dim_customers, "dim_products": star.dim_products,
-             "fact_sales": star.fact_sales}
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return views
+    return publish_tables({name: getattr(star, name) for name in GOLD_VIEWS}, stored=False)
 
 
 def stored_star(store: TableStore, as_of: _dt.datetime = AS_OF) -> Star:
@@ -168,11 +179,11 @@ def run_warehouse_refresh(spark: SparkSession, lines: DataFrame, store: TableSto
         audit += run_silver_load(StoredTables(store, "bronze"), store, as_of)
     except LoadFailed as failure:
         audit += failure.audit
-        return audit + _skipped(store, audit, failure)
+        return audit + skipped_tables(store, audit, failure)
     try:
         publish(stored_star(store, as_of))
     except Exception as error:
-        return audit + _skipped(store, audit, error)
+        return audit + skipped_tables(store, audit, error)
     gold: list[AuditRow] = []
     for name in GOLD_VIEWS:
         start = time.monotonic()
@@ -184,7 +195,7 @@ def run_warehouse_refresh(spark: SparkSession, lines: DataFrame, store: TableSto
     return audit + gold
 
 
-def _skipped(store: TableStore, audit: list[AuditRow], error: Exception) -> list[AuditRow]:
+def skipped_tables(store: TableStore, audit: list[AuditRow], error: Exception) -> list[AuditRow]:
     """Failed rows, also logged, for the tables and views that a stopped run did not attempt."""
     tables = [(layer, t.name) for layer in ("bronze", "silver") for t in RAW_TABLES] + [("gold", v) for v in GOLD_VIEWS]
     attempted = {(a.layer, a.table_name) for a in audit}

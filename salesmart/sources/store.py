@@ -12,6 +12,8 @@ without any other metadata. ``root`` defaults to the session's warehouse folder.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -147,6 +149,51 @@ class TableStore:
         return int(observed.get["rows"])
 
 
+class TableSet:
+    """Tables that belong together, stored under one folder and replaced as one unit.
+
+    Like a stored table, a set has two slots. A new set is written into the slot that is
+    not current and marked when all its tables are complete. Readers take the slot that was
+    marked last, so they see one run's tables or another's, never a mixture."""
+
+    MARKER = "_COMPLETE"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def current(self) -> str | None:
+        marked = []
+        for slot in SLOTS:
+            marker, files = hadoop_path(self.spark, f"{self.folder}/{slot}/{self.MARKER}")
+            if files.exists(marker):
+                with_time = files.getFileStatus(marker).getModificationTime()
+                marked.append((with_time, f"{self.folder}/{slot}"))
+        return max(marked)[1] if marked else None
+
+    def replace(self, tables: dict[str, Callable[[], DataFrame]]) -> dict[str, int]:
+        """Build and write the tables side by side, then make them the current set. Returns the rows of each."""
+        current = self.current()
+        target = f"{self.folder}/{'b' if current and current.endswith('/a') else 'a'}"
+
+        def write(name: str) -> int:
+            observed = Observation(f"{name}.{time.monotonic_ns()}")
+            tables[name]().observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{target}/{name}")
+            return int(observed.get["rows"])
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            rows = dict(zip(tables, pool.map(write, tables)))
+        marker, files = hadoop_path(self.spark, f"{target}/{self.MARKER}")
+        files.create(marker, True).close()
+        return rows
+
+    def read(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        current = self.current()
+        if current is None:
+            raise FileNotFoundError(f"no complete set of tables under {self.folder}")
+        return {name: self.spark.read.parquet(f"{current}/{name}") for name in names}
+
+
 class StoredTables:
     """Table access by name over one layer of a store (same interface as RawTables)."""
 

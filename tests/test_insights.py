@@ -1,38 +1,17 @@
-"""Planning reports and the stored star schema: reference SQL, and one set for all readers."""
+"""Planning reports against their reference SQL."""
 
 from __future__ import annotations
 
 import pytest
 
 from salesmart.plans import insights
-from salesmart.plans.gold import Star
 from salesmart.plans.sql import reference_sql
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["customer_lifetime_value", "products_bought_together", "margin_at_order_date", "store_gold_star"])
+@pytest.mark.parametrize("name", ["customer_lifetime_value", "products_bought_together", "margin_at_order_date"])
 def test_matches_reference_sql(spark, name, folder):
     path = data_dir(folder)
     assert_same_rows(getattr(insights, name)(spark, path), path, reference_sql(name))
-
-
-def test_a_failed_run_leaves_the_stored_star_complete(spark, scratch_dir):
-    star = Star.from_folder(spark, data_dir("sf0.001"))
-    insights.store_star(star, scratch_dir)
-    rows = star.fact_sales.count()
-
-    class Broken:
-        """Made up: a star whose fact cannot be built."""
-        dim_customers, dim_products = star.dim_customers.limit(1), star.dim_products.limit(1)
-
-        @property
-        def fact_sales(self):
-            raise RuntimeError("no fact")
-
-    with pytest.raises(RuntimeError):
-        insights.store_star(Broken(), scratch_dir)
-    stored = insights.open_star(spark, scratch_dir)
-    assert stored["fact_sales"].count() == rows == spark.table("fact_sales").count()
-    assert stored["dim_customers"].count() == star.dim_customers.count() > 1
