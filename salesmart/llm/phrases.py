@@ -5,9 +5,9 @@ counted; where a piece of text ends, the window is filled up with empty words. C
 shorter phrases are then sums over the windows that begin with them, which is what ROLLUP
 computes. So no list of shorter phrases is ever made.
 
-A phrase can't be more frequent than a pair of words in it. So a first pass counts pairs in a
-table of fixed size, and windows end where a pair is surely too rare. Different pairs may share a
-place in the table, which can only make a window longer than needed.
+A phrase can't be more frequent than a part of it. So two passes first count runs of two and of
+three words in tables of fixed size, and windows end where such a run is surely too rare.
+Different runs may share a place in a table, which can only make a window longer than needed.
 """
 
 from __future__ import annotations
@@ -34,14 +34,14 @@ MOST = 2000
 # Characters that end a piece of text; no phrase goes past them.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
-# Places in the table of pairs, as a power of two. As bits, it takes 8 MB in each task.
-TABLE_BITS = 26
+# Longest runs with a table, and places in a table as a power of two. As bits, it takes 8 MB in each task.
+TABLE_WORDS, TABLE_BITS = 3, 26
 
 # Text taken at once, in bytes.
 SLICE_BYTES = 6_000_000
 
-# Odd numbers that spread hashes over the table.
-SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
+# An odd number that spreads hashes over a table.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 END = b"\xff"  # occurs in no UTF-8 text
 CLASSES = bytes.maketrans(PIECE_ENDS + b"\t", END * len(PIECE_ENDS) + b" ")
@@ -66,47 +66,63 @@ class Slice:
         self.spellings = [b"", *list(numbers)[1:]]
         self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), dtype=np.uint64, count=len(numbers))
 
-    def pair_places(self) -> tuple[np.ndarray, np.ndarray]:
-        """The place in the table of each pair of words, and whether there is a pair."""
-        first, second = self.words[:-1], self.words[1:]
+    def places(self, length: int) -> np.ndarray:
+        """The place in a table of the run of ``length`` words that begins with each word; -1 where the piece ends before."""
         names = np.fromiter((xxhash.xxh3_64_intdigest(name) for name in self.languages.to_pylist()), dtype=np.uint64, count=len(self.languages))
-        mixed = (self.hashes[first] * SPREAD[0] + self.hashes[second]) * SPREAD[1] + names[self.language[:-1]]
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * SPREAD[0]
-        return (mixed >> np.uint64(64 - TABLE_BITS)).astype(np.int64), (first > 0) & (second > 0)
-
-
-def pair_table(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for each place of the table: 1 if the pairs there occur ``least`` times or more in all."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=SLICE_BYTES):
-            places, pairs = Slice(batch).pair_places()
-            found, counts = np.unique(places[pairs], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts)], names=["place", "n"])
-
-    frequent = texts.mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    table = np.zeros(1 << TABLE_BITS, dtype=bool)
-    # At most one row for each 65,536 places, read one after another.
-    for part in frequent.groupBy(F.shiftright("place", 16)).agg(F.collect_list("place").alias("places")).toLocalIterator():
-        table[part.places] = True
-    return np.packbits(table)
-
-
-def longest_windows(texts: DataFrame, table: np.ndarray) -> DataFrame:
+        mixed, there = names[self.language], np.ones(len(self.words), dtype=bool)
+        for lead in range(length):
+            words = np.append(self.words[lead:], np.zeros(lead, dtype=np.int64))
+            there &= words > 0
+            mixed = (mixed + self.hashes[words]) * SPREAD
+            mixed ^= mixed >> np.uint64(32)
+        return np.where(there, (mixed * SPREAD >> np.uint64(64 - TABLE_BITS)).astype(np.int64), -1)
+
+    def frequent(self, tables: list[np.ndarray]) -> list[np.ndarray]:
+        """For runs of two words, of three and so on: whether the one that begins with each word may be frequent."""
+        places = [self.places(length) for length in range(2, len(tables) + 2)]
+        return [(p >= 0) & (table[p >> 3] >> (7 - (p & 7)) & 1).astype(bool) for p, table in zip(places, tables)]
+
+
+def frequency_tables(texts: DataFrame, least: int) -> list[np.ndarray]:
+    """Tables with a bit for each place: 1 if the runs of words there occur ``least`` times or more in all.
+
+    The first is for two words. The others leave out runs with a part that is surely rare."""
+    tables: list[np.ndarray] = []
+    for length in range(2, TABLE_WORDS + 1):
+        shared = texts.sparkSession.sparkContext.broadcast(tables)
+
+        def run(batches: Iterable[pa.RecordBatch], length: int = length, shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, most=SLICE_BYTES):
+                part = Slice(batch)
+                places = part.places(length)
+                for parts in part.frequent(shared.value)[-1:]:
+                    places[~(parts & np.append(parts[1:], False))] = -1
+                found, counts = np.unique(places[places >= 0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts)], names=["place", "n"])
+
+        frequent = texts.mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        table = np.zeros(1 << TABLE_BITS, dtype=bool)
+        # At most one row for each 65,536 places, read one after another.
+        for row in frequent.groupBy(F.shiftright("place", 16)).agg(F.collect_list("place").alias("places")).toLocalIterator():
+            table[row.places] = True
+        tables = [*tables, np.packbits(table)]
+    return tables
+
+
+def longest_windows(texts: DataFrame, tables: list[np.ndarray]) -> DataFrame:
     """Windows of words (``w1`` to ``w5``, filled up with empty words) with the number of places where they begin."""
-    shared = texts.sparkSession.sparkContext.broadcast(table)
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=SLICE_BYTES):
             part = Slice(batch)
-            places, together = part.pair_places()
-            together &= (shared.value[places >> 3] >> (7 - (places & 7)) & 1).astype(bool)
-            starts = np.flatnonzero(part.words)
+            frequent, starts = part.frequent(shared.value), np.flatnonzero(part.words)
             if not len(starts):
                 continue
             columns, codes, going = [part.words[starts]], part.language[starts], np.ones(len(starts), dtype=bool)
             for lead in range(1, LONGEST):
-                going[going] = together[starts[going] + lead - 1]
+                length = min(lead, len(frequent)) + 1  # of the longest run with a table that ends here
+                going[going] = frequent[length - 2][starts[going] + lead + 1 - length]
                 column = np.zeros(len(starts), dtype=np.int64)
                 column[going] = part.words[starts[going] + lead]
                 columns.append(column)
@@ -168,7 +184,7 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang", le
     spark = docs.sparkSession
     folder = f"{checkpoint_dir(spark)}/phrases-{uuid4()}"
     texts = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    phrase_counts(longest_windows(texts, pair_table(texts, least)), least).write.parquet(f"{folder}/counts")
+    phrase_counts(longest_windows(texts, frequency_tables(texts, least)), least).write.parquet(f"{folder}/counts")
     scored(spark.read.parquet(f"{folder}/counts")).write.parquet(f"{folder}/scored")
     kept = without_parts(spark.read.parquet(f"{folder}/scored")).withColumn("phrase", F.array_join("words", " "))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
