@@ -38,7 +38,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 TABLE_WORDS, TABLE_BITS = 3, 26
 
 # Text taken at once, in bytes.
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 3_000_000
 
 # An odd number that spreads hashes over a table.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
