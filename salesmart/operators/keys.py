@@ -68,15 +68,12 @@ def assign_dense_keys(df: DataFrame, key_name: str, order: Sequence[Column],
 def extend_keys(known: DataFrame | None, members: DataFrame, identity: Sequence[str], key_name: str, order: Sequence[Column]) -> DataFrame:
     """Keys that never change: known members keep theirs, and new ones get the next numbers, in ``order``.
 
-    ``known`` holds the ``identity`` columns and the key given so far. A missing value in
-    an identity column counts as a value. Members that are gone keep their keys."""
-    columns = list(identity)
-    members = members.select(*columns).distinct()
+    ``known`` is the result of the last call. A missing value in an ``identity`` column
+    counts as a value. Members that are gone keep their keys."""
     highest = 0
+    members = members.dropDuplicates(list(identity))
     if known is not None:
-        known = known.select(*columns, key_name)
         highest = known.agg(F.max(key_name)).first()[0] or 0
-        same = [members[c].eqNullSafe(known[c]) for c in columns]
-        members = members.join(known, same, "left_anti")
+        members = members.join(known, [members[c].eqNullSafe(known[c]) for c in identity], "left_anti")
     new = assign_dense_keys(members, key_name, order).withColumn(key_name, F.col(key_name) + F.lit(highest))
     return new if known is None else known.unionByName(new)

@@ -141,7 +141,7 @@ class IncrementalWarehouse:
         copy = F.row_number().over(Window.partitionBy(identity).orderBy(key))
         rows = dimension.withColumn("copy", copy).drop(key)
         members = [identity, "copy"]
-        store.write(extend_keys(store.read(f"keys.{key}"), rows, members, key, [F.col(c).asc_nulls_first() for c in members]), f"keys.{key}", ALL)
+        store.write(extend_keys(store.read(f"keys.{key}"), rows.select(*members), members, key, [F.col(c).asc_nulls_first() for c in members]), f"keys.{key}", ALL)
         keys = store.read(f"keys.{key}")
         same = [rows[c].eqNullSafe(keys[c]) for c in members]
         store.write(rows.join(keys, same).select(keys[key], *[rows[c] for c in dimension.columns if c != key]), table, ALL)
