@@ -30,12 +30,12 @@ def summarize_files(lines: DataFrame) -> DataFrame:
     parsed = parse_all_feeds(lines, specs=list(WATCHED))
     summaries = []
     for spec, columns in WATCHED.items():
-        feed = parsed[spec.name]
-        values = feed.lines.where("reason IS NULL").select("file_name", *columns)
+        files = parsed.files.where(F.col("feed") == spec.feed).select("file_name", "landed_at")
+        values = parsed[spec.name].lines.where("reason IS NULL").select("file_name", *columns)
         counts = [F.count(c).alias(f"count_{c}") for c in columns]
         sketches = values.groupBy("file_name").agg(
             *counts, *[F.kll_sketch_agg_bigint(F.col(c).cast("long"), SKETCH_SIZE).alias(f"sketch_{c}") for c in columns])
-        with_files = feed.files.select("file_name", "landed_at").join(sketches, "file_name", "left")  # header-only files too
+        with_files = files.join(sketches, "file_name", "left")  # header-only files too
         summaries += [with_files.select("file_name", "landed_at", F.lit(c).alias("column_name"),
                                         F.coalesce(f"count_{c}", F.lit(0)).cast("long").alias("value_count"), F.col(f"sketch_{c}").alias("sketch"))
                       for c in columns]
