@@ -23,9 +23,6 @@ from salesmart.llm.texts import code_points, folded_points, read_documents, slic
 # Length of a q-gram, of a stretch that counts as a leak (or a whole item, if shorter), and edits in percent of it.
 GRAM, STRETCH, EDITS = 12, 100, 6
 
-# Characters between the stretches of an item that are tried.
-STEP = 20
-
 # Characters of items that are sent to the workers at once. More items are taken in blocks, each with a pass over the documents.
 BLOCK = 4_000_000
 
@@ -130,21 +127,27 @@ class ItemIndex:
 
     def align(self, points: np.ndarray, low: int, high: int, item: int, text_places: np.ndarray,
               item_places: np.ndarray) -> tuple[int, int, int] | None:
-        """The first stretch of the item that the text has within the budget: its place there, and the edits."""
+        """The first stretch of the item that the text has within the budget: its place there, and the edits.
+
+        Every start whose stretch shares enough q-grams is tried. From one start to the next, the fewest edits fall
+        by one at most, so starts that can't be within the budget after a poor one are passed over.
+        """
         begin, end = int(self.begins[item]), int(self.begins[item + 1]) - 1
         size = min(STRETCH, end - begin)
         budget = size * EDITS // 100
-        for start in [*range(begin, end - size, STEP), end - size]:
-            inside = (item_places >= start) & (item_places <= start + size - GRAM)
-            if np.unique(item_places[inside]).size < self.least(size):
+        shared, starts = np.unique(item_places), np.arange(begin, end - size + 1)
+        count = np.searchsorted(shared, starts + size - GRAM, side="right") - np.searchsorted(shared, starts)
+        shift = text_places - item_places
+        nearest, farthest, possible = int(shift.min()) - budget, int(shift.max()) + budget, begin
+        for start in starts[count >= self.least(size)].tolist():
+            if start < possible:
                 continue
-            shift = text_places[inside] - item_places[inside]
-            a = max(low, int(start + shift.min()) - budget)
-            b = min(high - 1, int(start + shift.max()) + size + budget)
+            a, b = max(low, start + nearest), min(high - 1, start + size + farthest)
             edits, stop = fewest_edits(self.points[start:start + size], points[a:b])
             if edits <= budget:
                 back = fewest_edits(self.points[start:start + size][::-1], points[a:a + stop][::-1])[1]
                 return a + stop - back, a + stop, edits
+            possible = start + edits - budget
         return None
 
 

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from salesmart.llm.benchmark_leaks import STRETCH, ItemIndex, drop_leaking_documents, fewest_edits, find_leaks
+from salesmart.llm.benchmark_leaks import EDITS, STRETCH, ItemIndex, drop_leaking_documents, fewest_edits, find_leaks
 
 # Made-up items and documents of random words.
 CHOSEN = random.Random(11)
@@ -47,6 +47,19 @@ def test_whole_partial_and_edited_items_are_found_in_place():
     assert index.leaks([" ".join(words(30_000))]) == []
 
 
+def test_passages_of_the_stated_length_are_found_wherever_they_start():
+    index = ItemIndex.of([(i, t) for i, t in ITEMS[:4]])
+    for item, text in ITEMS[:4]:
+        for start in range(len(text) - STRETCH):
+            exact = text[start:start + STRETCH]
+            edited = list(exact)
+            for at in CHOSEN.sample([i for i, sign in enumerate(exact) if sign != " "], STRETCH * EDITS // 100):
+                edited[at] = "z"
+            for passage in (exact, "".join(edited)):
+                found = index.leaks([f"{' '.join(words(30))} {passage} {' '.join(words(30))}"])
+                assert [f[1] for f in found] == [item], (item, start)
+
+
 def test_odd_rows(spark):
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     leak = f"see {ITEMS[3][1]} there"
