@@ -16,6 +16,7 @@ import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from functools import cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from salesmart.llm.texts import LETTER, NUMBER, WHITE, code_point_kinds, code_po
 # Merged pieces kept by a worker; when full, the cache starts anew.
 CACHED_PIECES = 400_000
 
+# Bytes from which a piece is merged with a heap. Shorter ones are merged faster by plain search.
+LONG_PIECE = 200
+
 # Classes of code points. S ends a contraction at once ('s 't 'm 'd); R, V and L start a
 # longer one ('re 've 'll), which E or L ends. END parts two documents.
 SPACE, BLANK, WORD, DIGIT, SIGN, APOSTROPHE, S, R, V, L, E, END = range(12)
@@ -127,6 +131,8 @@ class PairEncoder:
         ranks = self.ranks
         if piece in ranks:
             return ranks[piece].to_bytes(4, "little")
+        if len(piece) >= LONG_PIECE:
+            return self.merge_long(piece)
         none = len(self.words)
         parts = [piece[i:i + 1] for i in range(len(piece))]
         pairs = [ranks.get(piece[i:i + 2], none) for i in range(len(piece) - 1)]
@@ -140,6 +146,32 @@ class PairEncoder:
                 pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
         return np.array([ranks[p] for p in parts], dtype="<u4").tobytes()
 
+    def merge_long(self, piece: bytes) -> bytes:
+        """The same for a long piece: a heap gives the next pair, so that time hardly grows faster than the piece."""
+        ranks, size = self.ranks, len(piece)
+        ends, before = [*range(1, size + 1), 0], [*range(-1, size)]  # of the part that starts at each place; 0 if none does
+
+        def pair(first: int) -> int | None:
+            """Rank and place of a part joined with the next one, as one number."""
+            second = ends[first]
+            rank = ranks.get(piece[first:ends[second]]) if second < size else None
+            return None if rank is None else rank * size + first
+
+        heap = [found for i in range(size) if (found := pair(i)) is not None]
+        heapify(heap)
+        while heap:
+            lowest = heappop(heap)
+            first = lowest % size
+            if not ends[first] or pair(first) != lowest:  # one of the two has changed since
+                continue
+            second = ends[first]
+            ends[first], ends[second] = ends[second], 0
+            before[ends[first]] = first
+            for changed in (before[first], first):
+                if changed >= 0 and (found := pair(changed)) is not None:
+                    heappush(heap, found)
+        return np.array([ranks[piece[i:end]] for i, end in enumerate(ends) if end], dtype="<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed as little-endian unsigned 32-bit integers."""
         if not texts:

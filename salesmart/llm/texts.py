@@ -20,6 +20,11 @@ OTHER, WHITE, LETTER, NUMBER = range(4)
 WHITE_SPACE = ((0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A),
                (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000))
 
+# Letters and numbers that Unicode 16 added, or made letters, after version 15.1: first and last code points, in hexadecimal.
+NEW_LETTERS = """1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D4A-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B-1138B 1138E-1138E
+    11390-113B5 113B7-113B7 113D1-113D1 113D3-113D3 11BC0-11BE0 13460-143FA 16100-1611D 16D40-16D6C 18CFF-18CFF 1E5D0-1E5ED 1E5F0-1E5F0"""
+NEW_NUMBERS = "10D40-10D49 116D0-116E3 11BF0-11BF9 16130-16139 16D70-16D79 1CCF0-1CCF9 1E5F1-1E5FA"
+
 # The white space that separates words; every other character belongs to a word.
 WORD_BREAKS = " \t\n\x0b\x0c\r"
 
@@ -52,12 +57,15 @@ def sample_near(rows: DataFrame, group: str, expected: int, key: str = "doc_id")
 
 @cache
 def code_point_kinds() -> np.ndarray:
-    """The kind (OTHER, WHITE, LETTER or NUMBER) of every code point, by Python's version of Unicode."""
+    """The kind (OTHER, WHITE, LETTER or NUMBER) of every code point, by Unicode 16 or Python's version if that is newer."""
     first = {"L": LETTER, "N": NUMBER}
     kinds = np.fromiter((first.get(unicodedata.category(chr(i))[0], OTHER) for i in range(sys.maxunicode + 1)),
                         dtype=np.uint8, count=sys.maxunicode + 1)
     for low, high in WHITE_SPACE:
         kinds[low:high + 1] = WHITE
+    for ranges, kind in ((NEW_LETTERS, LETTER), (NEW_NUMBERS, NUMBER)):
+        for low, high in (part.split("-") for part in ranges.split()):
+            kinds[int(low, 16):int(high, 16) + 1] = kind
     return kinds
 
 

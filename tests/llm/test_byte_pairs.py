@@ -39,6 +39,23 @@ def test_random_texts_encode_like_the_library(vocabulary, library):
     assert [encoder.decode(i) for i in ids] == [t.encode() for t in texts]
 
 
+def test_every_code_point_is_cut_like_the_library(vocabulary, library):
+    points = [chr(i) for i in range(1, 0x110000) if not 0xD800 <= i < 0xE000]
+    texts = ["a" + "a".join(points[i:i + 4096]) + "1" + "1".join(points[i:i + 4096]) for i in range(0, len(points), 4096)]
+    encoder = byte_pairs.PairEncoder(byte_pairs.parse_ranks(vocabulary))
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids == packed(library.encode_ordinary(text)), hex(ord(text[1]))
+
+
+def test_very_long_words(vocabulary, library):
+    chosen = random.Random(2)
+    encoder = byte_pairs.PairEncoder(byte_pairs.parse_ranks(vocabulary))
+    texts = ["".join(chosen.choices(letters, k=size)) for letters in ("ACGT", "a", "-", "etaoinshr", "é中a")
+             for size in (byte_pairs.LONG_PIECE - 1, byte_pairs.LONG_PIECE, 333, 20_000)]
+    texts.append("".join(chosen.choices("ACGT", k=1_000_000)))
+    assert encoder.encode(texts) == [packed(library.encode_ordinary(t)) for t in texts]
+
+
 def test_documents_of_every_kind(spark, vocabulary, library):
     # Made-up rows: missing and empty texts, a repeated row, a missing key, a very long text.
     texts = {1: None, 2: "", 3: "It's here", None: "no key", 5: "they'll go " * 60_000}
