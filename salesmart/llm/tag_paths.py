@@ -7,8 +7,9 @@ punctuation marks of its blocks are taken, smoothed over neighbouring blocks and
 into one weight. Paths above a share of the highest weight are content, and the element
 that holds nearly all of their text is the article. It also gives the short blocks
 between, such as headings. Elements that are something else by their tag or role, such
-as nav, are left out before. A class name or id that sounds like it, such as a cookie
-notice, only lowers the weight of the path.
+as nav, are left out before, and so are those that a class name or id calls comments,
+adverts or notices and nothing else. Other names that sound like it only lower the
+weight of the path.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"
                     r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+SENTENCE_END = re.compile(r"[.!?…。！？]")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 # Elements whose content is not text of the page.
@@ -55,6 +57,14 @@ FURNITURE_NAMES = frozenset("""ad ads advert adverts advertisement advertising a
     notices notification pagination popup promo promotion recommended related replies reply respond share sharing sidebar signup skip
     social sponsor sponsored subscribe tags toolbar widget""".split())
 
+# Those of text that readers, advertisers or the site add, which can look just like an article.
+ADDED_NAMES = frozenset("""ad ads advert adverts advertisement advertising adsense comment comments consent cookie cookies disqus gdpr
+    newsletter notice notices notification popup promo promotion replies reply respond signup sponsor sponsored subscribe""".split())
+
+# Words that may stand beside them in a name without telling more: "comment-list", but not "related-work".
+PLAIN_NAMES = frozenset("""area bar block body bottom box button buttons container content form group inner item items left link links
+    list message outer panel reader readers right section site text thread top user users wrap wrapper""".split())
+
 # Elements that can hold an article, and headings, which belong to it even if they stand above the element.
 HOLDERS = frozenset("body main article section div td center".split())
 HEADINGS = (("h1",), ("h2",), ("h3",))
@@ -76,6 +86,8 @@ class Block:
     above: tuple[int, ...]
     path: tuple[str, ...]
     hinted: tuple[int, ...] = ()  # those whose names hint at furniture
+    called: tuple[int, ...] = ()  # those whose names say nothing else
+    added: tuple[int, ...] = ()  # those of them called comments, adverts or notices
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -101,11 +113,39 @@ def _hints_at_furniture(name: str, attributes: str) -> bool:
         for part in NAME_PART.findall("".join(values)))
 
 
+def _called(name: str, attributes: str) -> set[str]:
+    """Words of class names and ids that call the element furniture, and nothing else. Headings are named after their text."""
+    if not attributes or name in ("body", "html", "main", "h1", "h2", "h3", "h4", "h5", "h6"):
+        return set()
+    names = [{part.lower() for part in NAME_PART.findall(one)} for key, *values in ATTRIBUTE.findall(attributes)
+             if key.lower() in ("class", "id") for one in "".join(values).split()]
+    return {part for parts in names if parts <= FURNITURE_NAMES | PLAIN_NAMES for part in parts & FURNITURE_NAMES}
+
+
+def without_furniture(blocks: list[Block]) -> list[Block]:
+    """The blocks outside elements that are called comments, adverts or notices, or other furniture without a sentence.
+
+    An element that holds the page's title or main part is neither, whatever its name, and all blocks stay if no sentence would.
+    """
+    def is_sentence(block: Block) -> bool:
+        return bool(SENTENCE_END.search(block.text)) and block.linked * 2 < sum(map(len, block.parts))
+
+    spoken = {n for b in blocks if b.called and is_sentence(b) for n in b.called}
+    holding = set()
+    for block in blocks:
+        inner = max((i for i, (n, name) in enumerate(zip(block.above, block.path))
+                     if name in ("h1", "main") or name == "article" and n not in block.added), default=0)
+        holding.update(block.above[:inner])
+    left = [b for b in blocks if not any(n not in holding and (n in b.added or n not in spoken) for n in b.called)]
+    return left if any(map(is_sentence, left)) else blocks
+
+
 def blocks_of(page: str) -> list[Block]:
     """The page's text blocks in order, without those of furniture."""
     blocks: list[Block] = []
     stack: list[tuple[str, int, bool]] = []  # name, number and whether it is furniture, of open block elements
     hinted: set[int] = set()
+    called: dict[int, set[str]] = {}
     current: Block | None = None
     position = number = 0
     linked = False
@@ -115,7 +155,9 @@ def blocks_of(page: str) -> list[Block]:
         if not text or stack and stack[-1][2]:
             return
         if current is None:
-            current = Block(tuple(n for _, n, _ in stack), tuple(name for name, _, _ in stack), tuple(n for _, n, _ in stack if n in hinted))
+            above = tuple(n for _, n, _ in stack)
+            current = Block(above, tuple(name for name, _, _ in stack), tuple(n for n in above if n in hinted),
+                            tuple(n for n in above if n in called), tuple(n for n in above if called.get(n, set()) & ADDED_NAMES))
             blocks.append(current)
         current.parts.append(text)
         current.linked += linked * len(text)
@@ -157,6 +199,8 @@ def blocks_of(page: str) -> list[Block]:
         stack.append((name, number, other))
         if _hints_at_furniture(name, tag[3] or tag[6] or ""):
             hinted.add(number)
+        if words := _called(name, tag[3] or tag[6] or ""):
+            called[number] = words
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
     return [b for b in blocks if b.text]
@@ -164,7 +208,7 @@ def blocks_of(page: str) -> list[Block]:
 
 def main_text(page: str) -> str:
     """The article of a page, its blocks joined by single spaces; empty if there is none."""
-    blocks = blocks_of(page)
+    blocks = without_furniture(blocks_of(page))
     if not blocks:
         return ""
     sizes = np.array([len(b.text) for b in blocks], dtype=float)

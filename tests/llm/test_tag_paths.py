@@ -24,6 +24,17 @@ PAGES = {
         <div class="sidebar"><p>Read this, too.</p></div></div></body></html>""",
     "parts with such names": f"""<html><body><div class="menu">Home, News.</div><div><h1 id="market-share">Bridge to be repaired</h1><p>{FIRST}</p>
         <section id="related-work"><p>So be it.</p><p>{SECOND}</p></section></div></body></html>""",
+    "comments in the article": f"""<body><article>{BODY}<div id="comments"><h2>Two comments</h2><article class="comment-body"><p>{SECOND}</p></article>
+        <article class="comment-body"><p>{FIRST} Really?</p></article></div></article></body>""",
+    "advert in the article": f"""<body><article><h1>Bridge to be repaired</h1><p>{FIRST}</p><div class="ad-box">Buy new boots today, sturdy and cheap, at
+        Miller's. You will like them.</div><p>So be it.</p><p>{SECOND}</p></article></body>""",
+    "newsletter in the article": f"""<body><article>{BODY}<section class="newsletterSignup"><p>Never miss a story, on any day: read our letter, which is
+        free.</p></section></article></body>""",
+    "share links in the article": f"""<body><article>{BODY}<ul class="share-links"><li><a href=1>Post</a></li><li>Print</li></ul></article></body>""",
+    "comments beside the content of main": f"""<body><main><div>{BODY}</div><div class="comments"><p>{FIRST} I do not like it.</p></div></main></body>""",
+    "sections of the article with such names": f"""<body><article class="post promo"><h1 id="notice">Bridge to be repaired</h1><p>{FIRST}</p>
+        <section id="related-work"><p>So be it.</p></section><section class="share"><p>{SECOND}</p></section></article></body>""",
+    "all in a box with such a name": f"""<body><div class="notice"><div>{BODY}</div></div><p><a href=1>Home</a></p></body>""",
     "unclosed": f"<body><nav><a href=x>Home</a></nav><article><h1>Bridge to be repaired</h1><p><b>{FIRST}<br><p>So be it.<p>{SECOND}</article><footer>x",
     "cut off": f"<body><article>{BODY}</article><footer>Town</footer><div class='ad",
 }
