@@ -31,8 +31,7 @@ DOCUMENTS_PER_LANGUAGE = 4000
 # Log-likelihood that another language must add, for each doubling of the number of words.
 PENALTY = 3.0
 
-# Languages in one document at most, and steps of expectation-maximisation for a set of them.
-MOST_LANGUAGES = 4
+# Steps of expectation-maximisation for a set of languages.
 STEPS = 12
 
 
@@ -69,14 +68,18 @@ def learn(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
             for lang in set(langs):
                 found, _, _ = trigrams([t for t, other in zip(texts, langs) if other == lang])
                 seen[lang] = seen.get(lang, 0) + np.bincount(found, minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()),
-                                          pa.array([c.astype("<i8").tobytes() for c in seen.values()], pa.binary())],
-                                         names=["lang", "counts"])
+        for lang, counts in seen.items():
+            found = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int32()),
+                                              pa.array(counts[found], pa.int64())], names=["lang", "bucket", "n"])
 
+    counted = labelled.select("lang", "text").mapInArrow(count, "lang string, bucket int, n long")
+    rows = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()  # BUCKETS for each language at most
     totals: dict[str, np.ndarray] = {}
-    few = labelled.select("lang", "text").coalesce(8)
-    for row in few.mapInArrow(count, "lang string, counts binary").toLocalIterator():
-        totals[row.lang] = totals.get(row.lang, 0) + np.frombuffer(row.counts, dtype="<i8")
+    for lang in rows.column("lang").unique().to_pylist():
+        own = rows.filter(pc.equal(rows.column("lang"), lang))
+        totals[lang] = np.zeros(BUCKETS)
+        totals[lang][own.column("bucket").to_numpy()] = own.column("n").to_numpy()
     langs = sorted(totals)
     counts = np.array([totals[lang] for lang in langs], dtype=np.float64).reshape(len(langs), BUCKETS)
     overall = counts.sum(axis=0) + 0.5
@@ -116,7 +119,7 @@ def shares_of(texts: list[str], model: np.ndarray) -> np.ndarray:
     found, level = chosen.astype(np.float64), single[rows, best]
     active = rows[-level > PENALTY * np.log2(sizes + 1)]  # the rest can't gain enough from any other language
     full = np.zeros_like(found)
-    for added in range(min(MOST_LANGUAGES, model.shape[1]) - 1):
+    for added in range(model.shape[1] - 1):
         if not len(active):
             break
         inside = np.isin(text, present[active])

@@ -40,6 +40,16 @@ def test_mixtures_and_odd_rows(spark):
     assert {(r.lang_pred, r.score) for r in nothing.collect()} == {("und", 0.0)}
 
 
+def test_a_document_can_have_many_languages(spark):
+    # Seven invented languages, each with letters of its own.
+    texts = {f"l{i}": " ".join(f"{a}{b}{a}{b}{b}" for a in letters for b in letters if a != b)
+             for i, letters in enumerate(("abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx", "αβγδ"))}
+    labelled = spark.createDataFrame([(i, text, lang, "x") for i, (lang, text) in enumerate(texts.items())] * 5, COLUMNS)
+    docs = spark.createDataFrame([(1, "\n".join([*texts.values()] * 4), None, None)], COLUMNS)
+    (found,) = languages.label_languages(docs, labelled).collect()
+    assert set(found.languages) == set(texts) and all(abs(share - 1 / 7) < 0.02 for share in found.languages.values())
+
+
 def test_filter_keeps_documents_of_a_known_language(spark):
     rows = [(100, SOUTH, None, None), (101, "4 5 6", "so", None), (102, None, "no", None), (None, NORTH, "no", None)]
     docs = labelled(spark).union(spark.createDataFrame(rows, COLUMNS))
