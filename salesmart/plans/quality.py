@@ -190,33 +190,29 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _profile_column(df: DataFrame, field: T.StructField) -> DataFrame:
+    """The profile of one column, from the number of rows of each of its values."""
+    values = df.select(F.col(field.name).alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    v, zero = F.col("v"), F.lit(0).cast("bigint")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), zero)
+
+    text = isinstance(field.dataType, T.StringType)
+    return values.agg(
+        F.coalesce(F.sum("n"), zero).alias("rows"), rows_where(v.isNull()).alias("nulls"), F.count(v).alias("distinct_values"),
+        (rows_where(is_blank(v)) if text else zero).alias("blanks"), (rows_where(is_padded(v)) if text else zero).alias("padded"),
+        _as_text(F.min(v), field.dataType).alias("min_value"), _as_text(F.max(v), field.dataType).alias("max_value"))
+
+
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
-    """One profile row per column: rows, NULLs, distinct values, blanks, padding, range."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    fields = df.schema.fields
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        text = isinstance(f.dataType, T.StringType)
-        aggs += [
-            F.count(c).alias(f"n{i}"),
-            F.countDistinct(c).alias(f"d{i}"),
-            (F.count(F.when(is_blank(c), 1)) if text else F.lit(0).cast("bigint")).alias(f"b{i}"),
-            (F.count(F.when(is_padded(c), 1)) if text else F.lit(0).cast("bigint")).alias(f"p{i}"),
-            F.min(c).alias(f"lo{i}"),
-            F.max(c).alias(f"hi{i}"),
-        ]
-    stats = df.agg(*aggs)
-    per_column = [F.struct(F.lit(f.name).alias("column_name"),
-                           (F.col("rows") - F.col(f"n{i}")).alias("nulls"),
-                           F.col(f"d{i}").alias("distinct_values"),
-                           F.col(f"b{i}").alias("blanks"),
-                           F.col(f"p{i}").alias("padded"),
-                           _as_text(F.col(f"lo{i}"), f.dataType).alias("min_value"),
-                           _as_text(F.col(f"hi{i}"), f.dataType).alias("max_value"))
-                  for i, f in enumerate(fields)]
-    return (stats.select("rows", F.explode(F.array(*per_column)).alias("p"))
-            .select(F.lit(table_name).alias("table_name"), "p.column_name", "rows", "p.nulls",
-                    "p.distinct_values", "p.blanks", "p.padded", "p.min_value", "p.max_value"))
+    """One profile row per column: rows, NULLs, distinct values, blanks, padding, range.
+
+    Each column is read and grouped alone. Counting the distinct values of all columns in one
+    aggregation would copy every row once per column."""
+    columns = [_profile_column(df, f).select(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"), "*")
+               for f in df.schema.fields]
+    return reduce(DataFrame.unionByName, columns)
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,3 +44,13 @@ def test_every_reference_sql_has_a_query():
 def test_matches_reference_sql(spark, name, folder):
     path = data_dir(folder)
     assert_same_rows(QUERIES[name](spark, path), path, reference_sql(name))
+
+
+def test_column_profile_copies_no_row_per_column(spark):
+    from salesmart.plans.quality import profile_table
+    rows = spark.createDataFrame([(1, " a"), (1, ""), (None, None), (2, " a")], "k int, t string")
+    profile = profile_table(rows, "x")
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in profile.orderBy("column_name").collect()] == [
+        ("x", "k", 4, 1, 2, 0, 0, "1", "2"), ("x", "t", 4, 1, 2, 1, 2, "", " a")]
+    assert profile_table(rows.limit(0), "x").select("rows", "nulls", "distinct_values", "blanks", "padded").distinct().collect() == [(0,) * 5]
