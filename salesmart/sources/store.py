@@ -92,7 +92,9 @@ class TableStore:
             columns.append(parts[0].getName().split("=", 1)[0])
             p = parts[0]
 
-    def _register(self, layer: str, name: str, location: str, partition_by: list[str] | None = None) -> None:
+    def _register(self, layer: str, name: str, location: str, partition_by: list[str] | None = None,
+                  columns: list[tuple[str, str]] | None = None) -> None:
+        """Point the catalog table at a slot. With the ``columns`` (names and types) just written, no stored file is read for them."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
         qualified = f"{layer}.{name}"
         if partition_by is None:
@@ -103,7 +105,7 @@ class TableStore:
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
             self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-        elif self.spark.catalog.tableExists(qualified) and self.spark.table(qualified).schema != self.spark.read.parquet(location).schema:
+        elif self.spark.catalog.tableExists(qualified) and self.spark.table(qualified).dtypes != (columns or self.spark.read.parquet(location).dtypes):
             # A new layout: the catalog would go on with the old columns.
             self.spark.sql(f"DROP TABLE {qualified}")
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
@@ -127,7 +129,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         duration_ms = int((time.monotonic() - start) * 1000)
-        self._register(layer, name, target, partition_by or [])
+        self._register(layer, name, target, partition_by or [], df.dtypes)
         return WriteResult(f"{layer}.{name}", target, int(observed.get["rows"]), duration_ms)
 
     def _registered_location(self, qualified: str) -> str | None:

@@ -185,3 +185,13 @@ def test_a_new_column_is_read_after_a_replacement(spark, scratch_dir):
     store.replace(spark.range(3), "silver", "layout_test")
     store.replace(spark.range(4).selectExpr("id", "id * 2 AS twice"), "silver", "layout_test")
     assert store.read("silver", "layout_test").agg({"twice": "sum"}).first()[0] == 12
+
+
+def test_replacing_a_table_reads_no_stored_file_for_its_columns(spark, scratch_dir, monkeypatch):
+    store = TableStore(spark, f"{scratch_dir}/wh")
+    store.replace(spark.range(3), "layout_check", "t")
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark.read), "parquet", lambda *_: pytest.fail("read a stored file"))
+        store.replace(spark.range(5), "layout_check", "t")
+        store.replace(spark.range(2).selectExpr("id", "id + 1 AS more"), "layout_check", "t")
+    assert {tuple(r) for r in store.read("layout_check", "t").collect()} == {(0, 1), (1, 2)}
