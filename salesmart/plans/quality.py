@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from salesmart.functions.dates import int_to_date, usable_int_date
 from salesmart.functions.text import is_blank, is_padded, match_key, text_length
 from salesmart.operators.history import current_versions, with_neighbor
-from salesmart.operators.joins import MATCH
+from salesmart.operators.joins import MATCH, broadcast_if_small
 from salesmart.plans.gold import Star
 from salesmart.plans.silver import (
     Silver,
@@ -55,10 +55,13 @@ def orphan_sales_products(spark: SparkSession, folder: str, as_of: _dt.datetime
 
 
 def orphan_sales_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales lines whose customer id matches no CRM customer id, by that id."""
+    """Sales lines whose customer id matches no CRM customer id, by that id.
+
+    The ids are compared first, each once, so that lines of known customers are not sorted or shuffled."""
     raw = RawTables(spark, folder)
-    ids = raw.crm_cust_info.select(F.col("cst_id").alias("sls_cust_id")).filter(F.col("sls_cust_id").isNotNull()).distinct()
-    orphans = raw.crm_sales_details.join(ids, "sls_cust_id", "left_anti")
+    known = raw.crm_cust_info.select(F.col("cst_id").alias("sls_cust_id")).filter(F.col("sls_cust_id").isNotNull()).distinct()
+    unknown = raw.crm_sales_details.select("sls_cust_id").distinct().join(known, "sls_cust_id", "left_anti").select(F.col("sls_cust_id").alias("_unknown"))
+    orphans = raw.crm_sales_details.join(broadcast_if_small(unknown), F.col("sls_cust_id").eqNullSafe(F.col("_unknown")), "left_semi")
     return (orphans.groupBy("sls_cust_id")
             .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("sls_ord_num").alias("orders")))
 
