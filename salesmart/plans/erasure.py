@@ -16,7 +16,7 @@ from salesmart.functions.text import match_key
 from salesmart.operators.joins import broadcast_if_small
 from salesmart.plans.pipeline import run_silver_load, stored_star
 from salesmart.plans.silver import clean_erp_id
-from salesmart.plans.stored_star import open_star, store_star
+from salesmart.plans.stored_star import copy_star, open_star, store_star
 from salesmart.schemas import RAW_TABLES
 from salesmart.settings import AS_OF
 from salesmart.sources.store import StoredTables, TableStore
@@ -72,7 +72,7 @@ def forget_customers(store: TableStore, ids: DataFrame, as_of: _dt.datetime = AS
     for table in RAW_TABLES:
         store.replace(store.read("silver", table.name), "silver", table.name)
     store_star(stored_star(store, as_of), store.root)
-    after |= {name: rows for name, rows in store_star(stored_star(store, as_of), store.root).items() if name in before}
+    after |= {name: rows for name, rows in copy_star(store.spark, store.root).items() if name in before}
     replace_all_copies(store.read("erasure", "requests").limit(0), store, "erasure", "requests")
     return store.spark.createDataFrame([(name, before[name], after[name], erased[name]) for name in before],
                                        "table_name string, rows_before long, rows_after long, erased long")

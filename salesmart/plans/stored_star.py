@@ -34,6 +34,12 @@ def store_star(star: Star, root: str) -> dict[str, int]:
     return TableSet(tables["fact_sales"].sparkSession, f"{root}/star").replace({name: lambda table=table: table for name, table in tables.items()})
 
 
+def copy_star(spark: SparkSession, root: str) -> dict[str, int]:
+    """Replace the older copy of the stored star with its current tables. Returns the rows of each table."""
+    stored = TableSet(spark, f"{root}/star")
+    return stored.replace({name: lambda table=table: table for name, table in stored.read(GOLD_VIEWS).items()})
+
+
 def open_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables of the stored star under ``root``, published under their names."""
     return publish_tables(TableSet(spark, f"{root}/star").read(GOLD_VIEWS), stored=True)

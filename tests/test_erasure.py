@@ -49,3 +49,15 @@ def test_nothing_names_them_afterwards(spark, tmp_path, monkeypatch):
         assert not [r.row for r in texts if "0001" in r.row or "0091" in r.row or "Ann" in r.row or '"sls_cust_id":1,' in r.row], folder
     again = {r.table_name: r.erased for r in erasure.forget_customers(store, ids, AS_OF).collect()}
     assert set(again.values()) == {0}
+
+
+def test_the_star_is_built_anew_only_once(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    for table in RAW_TABLES:
+        store.replace(spark.createDataFrame(ROWS.get(table.name, []), RAW_BY_NAME[table.name].schema), "bronze", table.name)
+    run_silver_load(StoredTables(store, "bronze"), store, AS_OF)
+    store_star(stored_star(store, AS_OF), store.root)
+    built = []
+    monkeypatch.setattr(erasure, "stored_star", lambda *args: built.append(args) or stored_star(*args))
+    rows = {r.table_name: tuple(r)[1:] for r in erasure.forget_customers(store, spark.createDataFrame([(1,)], "id long"), AS_OF).collect()}
+    assert rows["dim_customers"] == (2, 1, 1) and rows["fact_sales"] == (4, 4, 2) and len(built) == 1
