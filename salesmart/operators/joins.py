@@ -16,6 +16,11 @@ MATCH = "_match_key"
 # Largest lookup, in bytes, that is copied to every task.
 BROADCAST_MAX_BYTES = 64 << 20
 
+# An id with this share of all rows is dealt over so many parts.
+FREQUENT_SHARE, PARTS = 0.001, 64
+
+_PART = "_id_part"
+
 
 def measured_bytes(df: DataFrame) -> int:
     """Size of the rows: eight bytes a value, and the length of texts."""
@@ -30,6 +35,23 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if measured_bytes(df) <= BROADCAST_MAX_BYTES else df
 
 
+def join_by_id(df: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join ``lookup`` on the column ``key``, however many rows one id has.
+
+    A small lookup is broadcast. Otherwise both sides are shuffled, and one task would get all
+    rows of an id. So rows of frequent ids, and those without one, are dealt over several parts
+    by their value of ``spread_by``, and each part gets its own copy of the id's lookup rows.
+    """
+    if measured_bytes(lookup) <= BROADCAST_MAX_BYTES:
+        return df.join(F.broadcast(lookup), key, "left")
+    # Has all frequent ids and perhaps a few others, which does no harm.
+    frequent = F.col(key).isin([x for x in df.stat.freqItems([key], FREQUENT_SHARE).first()[0] if x is not None])
+    part = F.pmod(F.xxhash64(spread_by), F.lit(PARTS)).cast("int")
+    copies = F.when(frequent, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    return (df.withColumn(_PART, F.when(F.col(key).isNull() | frequent, part).otherwise(F.lit(0)))
+            .join(lookup.withColumn(_PART, F.explode(copies)), [key, _PART], "left").drop(_PART))
+
+
 def with_match_key(df: DataFrame, key: str | Column) -> DataFrame:
     """Add the case- and trailing-space-insensitive key used by lookup joins."""
     return df.withColumn(MATCH, match_key(key))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.codes import prefer_known
 from salesmart.functions.text import match_key
 from salesmart.operators.history import current_versions
-from salesmart.operators.joins import MATCH, broadcast_if_small, enrich, with_match_key
+from salesmart.operators.joins import MATCH, broadcast_if_small, enrich, join_by_id, with_match_key
 from salesmart.operators.keys import assign_dense_keys
 from salesmart.plans.silver import Silver
 from salesmart.settings import AS_OF
@@ -87,16 +87,19 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     lookups (the same rows a later join on the surrogate key would give), so
     reports over the star need no second join. With ``measured`` the lookups' sizes
     are taken first (cheap over checkpointed or stored dimensions), and a small
-    lookup is broadcast so that the fact is not shuffled for it.
+    lookup is broadcast so that the fact is not shuffled for it. If the customers are
+    not small, the lines of a very large account are spread over many tasks.
     """
     prod = (dim_products.select(match_key("product_number").alias(MATCH), "product_key", *product_attrs)
             .filter(F.col(MATCH).isNotNull()))
-    cust = (dim_customers.select(F.col("customer_id").alias("_customer_id"), "customer_key", *customer_attrs)
-            .filter(F.col("_customer_id").isNotNull()))
+    cust = (dim_customers.select(F.col("customer_id").alias("sls_cust_id"), "customer_key", *customer_attrs)
+            .filter(F.col("sls_cust_id").isNotNull()))
     if measured:
-        prod, cust = broadcast_if_small(prod), broadcast_if_small(cust)
+        prod = broadcast_if_small(prod)
+    # Customers come last, so that Spark leaves their join out where only distinct products or orders count.
     with_product = with_match_key(sales, "sls_prd_key").join(prod, MATCH, "left")
-    with_customer = with_product.join(cust, with_product["sls_cust_id"] == cust["_customer_id"], "left")
+    with_customer = (join_by_id(with_product, cust, "sls_cust_id", spread_by="sls_ord_num") if measured
+                     else with_product.join(cust, "sls_cust_id", "left"))
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
