@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import broadcast_if_small
+from salesmart.operators.joins import join_by_id
 from salesmart.plans import analytics
 from salesmart.plans.gold import FACT_COLUMNS, Star
 from salesmart.plans.pipeline import GOLD_VIEWS, publish_tables
@@ -57,7 +57,7 @@ class StoredStar:
         fact = self.fact_sales
         for dimension, key, columns in ((self.dim_products, "product_key", product_attrs), (self.dim_customers, "customer_key", customer_attrs)):
             if columns:
-                fact = fact.join(broadcast_if_small(dimension.select(key, *columns)), key, "left")
+                fact = join_by_id(fact, dimension.select(key, *columns), key, spread_by="order_number")
         return fact.select(*FACT_COLUMNS, *product_attrs, *customer_attrs)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import joins
 from salesmart.plans.gold import build_fact_sales
+from salesmart.plans.stored_star import StoredStar
 from salesmart.schemas import CRM_SALES_DETAILS
 
 
@@ -40,3 +41,8 @@ def test_lines_of_one_large_account_are_joined_in_many_tasks(spark, large_custom
     expected = Counter(c + 100 if c in (7, 10, 20) else None for c in ids for _ in range(2 if c == 7 else 1))
     assert Counter(r.customer_key for r in fact.collect()) == expected
     assert largest_share(fact.select("customer_key", "country")) < 0.5
+
+    stored = StoredStar({"dim_customers": customers.dropDuplicates(["customer_key"]), "dim_products": products, "fact_sales": fact.drop("country")})
+    again = stored.fact(customer_attrs=["country"])
+    assert Counter(r.country for r in again.collect()) == Counter({c and f"C{c - 100}": n for c, n in expected.items()})
+    assert largest_share(again.select("customer_key", "country")) < 0.5
