@@ -38,15 +38,17 @@ def customer_lifetime_value(spark: SparkSession, folder: str, as_of: _dt.datetim
 def products_bought_together(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Pairs of products in the same order, and how much more often than chance would have it.
 
-    An order has a handful of lines, so its pairs stay few however many orders there are."""
-    checkpoint_dir(spark)
+    An order has a handful of lines, so its pairs stay few however many orders there are. The
+    lines are shuffled by order once, and pairs and single products are both counted from that."""
     fact = Star.from_folder(spark, folder, as_of).fact(product_attrs=["product_number"])
-    baskets = (fact.select("order_number", match_key("product_number").alias("product"))
-               .filter("order_number IS NOT NULL AND product IS NOT NULL").distinct().checkpoint())
-    sizes = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
-    total = baskets.select("order_number").distinct().count()
-    pairs = (baskets.toDF("order_number", "product_a").join(baskets.toDF("order_number", "product_b"), "order_number")
-             .filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    sold = (fact.select("order_number", match_key("product_number").alias("product"))
+            .filter("order_number IS NOT NULL AND product IS NOT NULL"))
+    total = sold.select("order_number").distinct().count()
+    baskets = sold.repartition("order_number").groupBy("order_number").agg(F.collect_set("product").alias("products"))
+    sizes = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = (baskets.select("products", F.explode("products").alias("product_a"))
+             .select("product_a", F.explode(F.filter("products", lambda product: product > F.col("product_a"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
     return (pairs.join(sizes.toDF("product_a", "orders_a"), "product_a").join(sizes.toDF("product_b", "orders_b"), "product_b")
             .select("product_a", "product_b", "orders", "orders_a", "orders_b",
                     (F.col("orders") * F.lit(float(total)) / (F.col("orders_a") * F.col("orders_b"))).alias("lift")))
